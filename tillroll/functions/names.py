@@ -38,7 +38,8 @@ def parse_shop_file_name(name: Column) -> dict[str, Column]:
 
     Every '.csv' is removed and the rest split on '-'. Part 2 must be decimal
     digits, parts 3 and 4 a real date ``yyyyMMdd`` and an hour of one or two
-    digits 0-23; further parts are ignored. Returns ``shop`` (int),
+    digits 0-23; further parts are ignored. Names that do not match
+    ``Shop-*-*.csv`` are never valid. Returns ``shop`` (int),
     ``hour_ts`` (timestamp_ntz) and ``is_valid``; shop and hour are null for
     names that do not parse.
     """
@@ -48,7 +49,7 @@ def parse_shop_file_name(name: Column) -> dict[str, Column]:
     hour_txt = F.try_element_at(parts, F.lit(4))
     shop = F.when(shop_txt.rlike(r"^[0-9]+$"), shop_txt.try_cast("int"))
     hour_ts = F.when(hour_txt.rlike(r"^[0-9]{1,2}$"), wall_clock_hour(date_txt, hour_txt))
-    valid = shop.isNotNull() & hour_ts.isNotNull()
+    valid = is_shop_file(name) & shop.isNotNull() & hour_ts.isNotNull()
     return {
         "shop": F.when(valid, shop),
         "hour_ts": F.when(valid, hour_ts),
