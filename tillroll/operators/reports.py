@@ -23,7 +23,7 @@ PRODUCT_KEYS = ["ProductID", "ProductName"]
 def normalize_month(month: str, require_digits: bool = False) -> str:
     """``YYYY-MM`` or ``YYYYMM`` to ``YYYYMM``; ValueError unless 6 characters remain."""
     ym = str(month).replace("-", "")
-    if len(ym) != 6 or (require_digits and not ym.isdigit()):
+    if len(ym) != 6 or (require_digits and not (ym.isdigit() and ym.isascii())):
         raise ValueError(f"month must look like YYYYMM or YYYY-MM, got {month!r}")
     return ym
 
