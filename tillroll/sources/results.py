@@ -38,16 +38,19 @@ class ResultStore:
     """Where served tables live: a JDBC database or the Spark catalog.
 
     ``ResultStore.jdbc(url, properties)`` writes and reads over JDBC (for
-    example MySQL for the read endpoint); ``ResultStore.catalog(database)``
-    uses ``saveAsTable`` / ``spark.table``.
+    example MySQL for the read endpoint); ``ResultStore.catalog(database,
+    location=...)`` uses ``saveAsTable`` / ``spark.table``, keeping each
+    table's files under ``location`` (shared storage) when given.
     """
 
     def __init__(self, kind: str, url: str | None = None, properties: dict | None = None,
-                 database: str | None = None, allowed: tuple[str, ...] = SERVED_TABLES):
+                 database: str | None = None, allowed: tuple[str, ...] = SERVED_TABLES,
+                 location: str | None = None):
         if kind not in ("jdbc", "catalog"):
             raise ValueError(f"unknown store kind {kind!r}")
         self.kind, self.url, self.properties = kind, url, dict(properties or {})
         self.database, self.allowed = database, tuple(allowed)
+        self.location = location.rstrip("/") if location else None
 
     @classmethod
     def jdbc(cls, url: str, properties: dict | None = None, **kw) -> "ResultStore":
@@ -76,7 +79,10 @@ class ResultStore:
                 props.setdefault("createTableColumnTypes", text_types)
             df.write.jdbc(self.url, name, mode="overwrite", properties=props)
         else:
-            df.write.mode("overwrite").saveAsTable(self._qualified(name))
+            writer = df.write.mode("overwrite")
+            if self.location:
+                writer = writer.option("path", f"{self.location}/{name}")
+            writer.saveAsTable(self._qualified(name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """All rows of an allow-listed table, sorted by ``position``.
