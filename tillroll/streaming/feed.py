@@ -34,7 +34,8 @@ def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, pu
     """Keep files per hour and completeness published as arrivals stream in."""
     per_path = deliveries_stream.groupBy("path").agg(
         F.max_by("length", "delivery_id").alias("length"),
-        F.max("delivery_id").alias("delivery_id"))
+        F.max("delivery_id").alias("delivery_id"),
+        F.min_by("arrived_at", "delivery_id").alias("arrived_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hourly = feed.feed_hourly_batches(batch, shops)
