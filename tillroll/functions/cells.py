@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as tills write it: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent. Surrounding white space is
-# trimmed before matching.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-
 # Exact decimal types used for money. Prices keep four decimals and discounts
 # (a percentage) four, so Amount x Price x (100 - Discount) x 0.01 is an exact
 # decimal(37,10) and sums of it stay exact until the final cast to double.
@@ -26,15 +21,18 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_number(cell) -> Column:
-    """True when the text cell holds a decimal number, null when it is null."""
-    return F.trim(_as_col(cell)).rlike(NUMBER_PATTERN)
-
-
 def number_cell(cell) -> Column:
-    """The cell's number as a double; null for empty or non-numeric text."""
-    c = F.trim(_as_col(cell))
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    """The cell's number as a double; null for empty or non-numeric text.
+
+    Spark's cast already trims white space and reads sign, fraction and
+    exponent; it also reads forms a till never means as numbers (``NaN``,
+    ``Infinity``, a ``d``/``f`` type suffix, hexadecimal), which are rejected
+    here without a regular expression, so parsing stays a cheap cast.
+    """
+    c = _as_col(cell)
+    d = c.try_cast("double")
+    odd_letters = F.length(F.translate(c, "dDfFxXpPnNiI", "")) != F.length(c)
+    return F.when(d.isNotNull() & ~odd_letters, d)
 
 
 def integer_cell(cell) -> Column:

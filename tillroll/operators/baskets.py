@@ -7,9 +7,9 @@ whose basket is empty.
 
 Pairs are counted Apriori-style: baskets are first cut down to frequent
 products (a pair can only be frequent if both its products are), then each
-order's distinct products are joined with themselves on the order id. A
-basket holds at most one row per catalogue product, so the pairs one order
-emits are bounded by the catalogue, however many lines the order has.
+basket emits its own pairs with array functions. A basket holds each
+catalogue product at most once, so the pairs one order emits are bounded by
+the catalogue, however many lines the order has.
 Itemsets of any size use Spark ML's parallel FP-growth.
 """
 
@@ -19,47 +19,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Distinct (OrderID, ProductID) pairs of orders with a product."""
-    return (lines.where(F.col("OrderID").isNotNull() & F.col("ProductID").isNotNull())
-            .select("OrderID", "ProductID").distinct())
+def baskets(lines: DataFrame) -> DataFrame:
+    """One row per order: its sorted set of distinct non-null product ids.
 
-
-def order_count(lines: DataFrame):
-    """Scalar column: the number of distinct non-null order ids."""
-    return lines.select(F.count_distinct("OrderID")).scalar()
+    The set is built with ``collect_set``, so an order's row is bounded by the
+    catalogue however many lines (or copies of lines) the order has.
+    """
+    return (lines.where(F.col("OrderID").isNotNull()).groupBy("OrderID")
+            .agg(F.array_sort(F.collect_set("ProductID")).alias("items")))
 
 
-def item_counts(items: DataFrame) -> DataFrame:
+def item_counts(order_baskets: DataFrame) -> DataFrame:
     """Orders holding each product."""
-    return items.groupBy("ProductID").agg(F.count("*").alias("n_item"))
+    return (order_baskets.select(F.explode("items").alias("ProductID"))
+            .groupBy("ProductID").agg(F.count("*").alias("n_item")))
+
+
+def _frequent_ids(counts: DataFrame, n_orders: int, min_support: float) -> list[int]:
+    """Products in at least min_support x N baskets.
+
+    Item occurrences over all baskets total N x (mean basket size), so at
+    most (mean basket size) / min_support products can pass: a small list,
+    safe to bring to the driver and ship back as a literal.
+    """
+    rows = counts.where(F.col("n_item") >= min_support * n_orders).select("ProductID").collect()
+    return sorted(r.ProductID for r in rows)
 
 
-def pair_counts(lines: DataFrame, min_support: float) -> DataFrame:
-    """Pairs (product_a < product_b) in at least min_support x N orders, with counts."""
-    items = basket_items(lines)
-    n_orders = order_count(lines)
-    frequent = item_counts(items).where(F.col("n_item") >= F.lit(min_support) * n_orders)
-    kept = items.join(frequent.select("ProductID"), "ProductID", "left_semi")
-    a = kept.select("OrderID", F.col("ProductID").alias("product_a"))
-    b = kept.select("OrderID", F.col("ProductID").alias("product_b"))
-    pairs = (a.join(b, "OrderID").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")))
-    return (pairs.where(F.col("n_orders") >= F.lit(min_support) * n_orders)
-            .withColumn("support", F.col("n_orders") / n_orders))
+def pair_counts(lines: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame, int]:
+    """Frequent pairs (product_a < product_b) with counts, the item counts, and N.
+
+    Baskets are cut down to frequent products (a pair can only be frequent if
+    both its products are), then each basket emits its pairs with array
+    functions -- no self-join -- and one aggregate counts them.
+    """
+    order_baskets = baskets(lines)
+    n_orders = order_baskets.count()
+    counts = item_counts(order_baskets)
+    frequent = _frequent_ids(counts, n_orders, min_support)
+    kept = F.array_intersect("items", F.array(*[F.lit(i) for i in frequent]).cast("array<int>")) \
+        if frequent else F.array().cast("array<int>")
+    pairs_of = F.flatten(F.transform(kept, lambda a: F.transform(
+        F.filter(kept, lambda b: b > a), lambda b: F.struct(a.alias("product_a"),
+                                                            b.alias("product_b")))))
+    pairs = (order_baskets.select(F.explode(pairs_of).alias("p"))
+             .groupBy("p.product_a", "p.product_b").agg(F.count("*").alias("n_orders"))
+             .where(F.col("n_orders") >= min_support * n_orders)
+             .withColumn("support", F.col("n_orders") / F.lit(n_orders)))
+    return pairs, counts, n_orders
 
 
 def frequent_product_pairs(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Product pairs bought together in at least 1 % of orders."""
-    return pair_counts(lines, min_support).select("product_a", "product_b", "n_orders", "support")
+    pairs, _, _ = pair_counts(lines, min_support)
+    return pairs.select("product_a", "product_b", "n_orders", "support")
 
 
 def association_rules(lines: DataFrame, min_support: float = 0.01,
                       min_confidence: float = 0.1) -> DataFrame:
     """Rules a -> b with support, confidence and lift over the thresholds."""
-    pairs = pair_counts(lines, min_support)
-    n_orders = order_count(lines)
-    counts = item_counts(basket_items(lines))
+    pairs, counts, n_orders = pair_counts(lines, min_support)
     both = (pairs.select(F.col("product_a").alias("antecedent"),
                          F.col("product_b").alias("consequent"), "n_orders")
             .unionByName(pairs.select(F.col("product_b").alias("antecedent"),
@@ -82,10 +101,8 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.02) -> DataFrame:
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (lines.where(F.col("OrderID").isNotNull())
-               .groupBy("OrderID")
-               .agg(F.collect_set("ProductID").alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min_support,
+                     minConfidence=1.0).fit(baskets(lines))
     return model.freqItemsets.select(
         F.array_sort("items").cast("array<int>").alias("items"),
         F.size("items").cast("int").alias("size"),
