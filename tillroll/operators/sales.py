@@ -239,3 +239,31 @@ def product_revenue_pareto(lines: DataFrame, core_share: float = 0.8) -> DataFra
         F.col("rank").cast("int").alias("rank"), *PRODUCT_KEYS,
         F.col("_rev").cast("double").alias("TotalRevenue"), "cumulative_share",
         F.coalesce(F.col("rank") <= first_core, F.lit(True)).alias("in_core"))
+
+
+def weekday_revenue_profile(lines: DataFrame) -> DataFrame:
+    """Revenue, units and orders by day of week of the order's opening day.
+
+    ``weekday`` is 1 for Monday through 7 for Sunday; lines whose order id
+    does not decode to a real hour are left out.
+    """
+    day = F.to_date("order_ts")
+    return (_decoded(lines).groupBy(((F.dayofweek(day) + 5) % 7 + 1).cast("int").alias("weekday"))
+            .agg(_revenue(), F.sum("Amount").alias("TotalAmount"), _orders(),
+                 F.count_distinct(day).alias("n_days")))
+
+
+def discount_by_month(lines: DataFrame) -> DataFrame:
+    """Per month: lines with a full price, the share discounted, and the discount cost."""
+    full = lines.where(F.col("Amount").isNotNull() & F.col("Price").isNotNull()
+                       & F.col("Discount").isNotNull())
+    agg = full.groupBy("order_ym").agg(
+        F.count("*").alias("n_lines"),
+        F.count(F.when(F.col("Discount") != 0, True)).alias("discounted_lines"),
+        F.sum(exact_gross()).alias("_gross"), F.sum(exact_revenue()).alias("_net"))
+    return agg.select(
+        "order_ym", "n_lines", "discounted_lines",
+        (F.col("discounted_lines") / F.col("n_lines")).alias("discounted_share"),
+        (F.col("_gross") - F.col("_net")).cast("double").alias("discount_cost"),
+        F.when(F.col("_gross") != 0, ((F.col("_gross") - F.col("_net")) / F.col("_gross"))
+               .cast("double")).alias("discount_rate"))

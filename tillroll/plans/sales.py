@@ -151,6 +151,16 @@ def order_value_percentiles_by_shop(spark: SparkSession, tables_dir: str) -> Dat
     return orders.order_value_percentiles_by_shop(common.lines(spark, tables_dir))
 
 
+def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and orders by day of week, for weekly staffing."""
+    return sales.weekday_revenue_profile(common.lines(spark, tables_dir))
+
+
+def discount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lines discounted and the revenue given away, per month."""
+    return sales.discount_by_month(common.lines(spark, tables_dir))
+
+
 # DuckDB SQL stating what the queries above return.
 _RANK = "ORDER BY {m} DESC NULLS LAST, {k}"
 _PK = "ProductID ASC NULLS FIRST, ProductName ASC NULLS FIRST"
@@ -307,3 +317,19 @@ SELECT ShopID, any_value(n) AS n_orders,
        max(CASE WHEN rn = greatest(ceil(0.9 * n), 1) THEN value END)::DOUBLE AS p90,
        max(value)::DOUBLE AS max_value
 FROM r GROUP BY ShopID"""
+
+
+WEEKDAY_REVENUE_PROFILE_SQL = f"""WITH {_DECODED}
+SELECT isodow(order_ts)::INT AS weekday, sum(RevenueExact)::DOUBLE AS TotalRevenue,
+       sum(Amount)::BIGINT AS TotalAmount, count(DISTINCT OrderID) AS n_orders,
+       count(DISTINCT order_ts::DATE) AS n_days
+FROM d WHERE order_ts IS NOT NULL GROUP BY 1"""
+
+DISCOUNT_BY_MONTH_SQL = f"""WITH {ENRICHED_LINES_CTE},
+t AS (SELECT order_ym, count(*) AS n_lines, count(*) FILTER (WHERE Discount <> 0) AS discounted_lines,
+             sum(Amount::DECIMAL(10,0) * Price::DECIMAL(14,4)) AS g, sum(RevenueExact) AS n
+      FROM lines WHERE Amount IS NOT NULL AND Price IS NOT NULL AND Discount IS NOT NULL
+      GROUP BY order_ym)
+SELECT order_ym, n_lines, discounted_lines, discounted_lines / n_lines AS discounted_share,
+       (g - n)::DOUBLE AS discount_cost, CASE WHEN g <> 0 THEN ((g - n) / g)::DOUBLE END AS discount_rate
+FROM t"""
