@@ -5,19 +5,18 @@ files (a file and its retry copy, a refund file). Order values are the exact
 revenue of each (shop, order) pair.
 
 Exact percentiles are computed without gathering a shop's values in one place:
-values are range-partitioned by (shop, value) -- Spark samples the key range,
-so a shop holding a third of all orders is spread over many tasks -- each task
-counts its rows per shop, a small prefix sum over (task, shop) counts gives
-every row its global rank within the shop, and only the rows at the wanted
-ranks are kept.
+``ranking.positions`` ranks the values of every shop with a range-partitioned
+sort, so a shop holding a third of all orders is spread over many tasks, and
+only the rows at the wanted ranks are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import exact_revenue
+from tillroll.operators.ranking import positions
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -83,22 +82,8 @@ def ranked_within_group(df: DataFrame, group: str, value: str,
 
     Scales to groups of any size: no group is ever held by one task.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, F.col(group), F.col(value))
-                 .sortWithinPartitions(group, value)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
-    blocks = sorted_df.groupBy("_pid", group).agg(
-        F.count("*").alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(group).orderBy("_pid")
-    blocks = blocks.select(
-        "_pid", group, "_first",
-        (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(group)).alias("group_size"))
-    joined = sorted_df.join(blocks, ["_pid", group])
-    rank = F.col("_mid") - F.col("_first") + F.col("_before") + 1
-    return joined.select(*df.columns, rank.alias("rank_in_group"), "group_size")
+    return positions(df, [group], [F.col(value).asc_nulls_first()], "rank_in_group",
+                     num_partitions, size_name="group_size")
 
 
 def nearest_rank(p: float, n: Column) -> Column:

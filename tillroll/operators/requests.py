@@ -8,7 +8,9 @@ request in one Spark job instead of one job per request:
 1. the lines are reduced once to units and exact revenue per
    (month, shop, product) -- the finest grain any report needs -- and that
    small table is persisted;
-2. each report kind is ranked from it per period (all time, month, year);
+2. each report kind is ranked from it per period (all time, month, year)
+   with ``ranking.positions``, so a month with millions of shops is ranked
+   by many tasks;
 3. requests are matched to ranked rows by equi-joins on (period, position);
    a top-K request is expanded to positions 1..min(K, rows available) first,
    so no join is ever a cross product.
@@ -17,10 +19,11 @@ request in one Spark job instead of one job per request:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import exact_revenue
+from tillroll.operators.ranking import positions
 from tillroll.operators.reports import PRODUCT_KEYS, rank_order
 
 RESULT_COLUMNS = ["ProductID", "ProductName", "ShopID", "TotalAmount", "TotalRevenue"]
@@ -64,8 +67,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, period: str | None, measure: str, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*([period] if period else [])).orderBy(*rank_order(measure, keys))
-    return df.withColumn("position", F.row_number().over(w))
+    return positions(df, [period] if period else [], rank_order(measure, keys), "position")
 
 
 def run_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.cells import (REVENUE_SUM_DECIMAL, exact_gross, exact_revenue,
                                       sum_exact)
 from tillroll.operators.lines import with_order_day, with_order_time
+from tillroll.operators.ranking import top_n
 from tillroll.operators.reports import PRODUCT_KEYS, rank_order
 
 
@@ -28,9 +29,12 @@ def _orders() -> Column:
 
 def top_n_per_group(df: DataFrame, group: list[str], measure: str, keys: list[str],
                     n: int) -> DataFrame:
-    """Rows ranked 1..n within each group (measure desc, keys asc); adds ``rank``."""
-    w = Window.partitionBy(*group).orderBy(*rank_order(measure, keys))
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    """Rows ranked 1..n within each group (measure desc, keys asc); adds ``rank``.
+
+    Two-step (salted) top-n, so a group with very many rows -- every shop of a
+    month -- is never sorted in one task.
+    """
+    return top_n(df, group, rank_order(measure, keys), keys, n, name="rank")
 
 
 def shop_revenue_by_month(lines: DataFrame) -> DataFrame:

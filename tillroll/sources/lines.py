@@ -51,6 +51,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    Parquet cannot split inside a row group, so a table written as one large
+    row group is scanned by one task, and the per-line parsing after the scan
+    would run on one core. In that case rows are redistributed round-robin
+    before any work is done. A scan of a real feed has many files and row
+    groups, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw-line table (``order_lines``): landed lines as text."""
-    return read_table(spark, tables_dir, "order_lines").select("input_file", *RAW_COLUMNS)
+    return spread(read_table(spark, tables_dir, "order_lines").select("input_file", *RAW_COLUMNS))

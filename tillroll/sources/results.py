@@ -28,10 +28,11 @@ def write_result_csv(df: DataFrame, path: str) -> None:
 def with_position(ranked: DataFrame, order_cols) -> DataFrame:
     """Add the 1-based ``position`` of each row in the given order.
 
-    The window has no partition, which is only right for report-sized data.
+    Uses a range-partitioned ranking, so a report with very many rows (every
+    shop of a large chain) is not ranked by a single task.
     """
-    from pyspark.sql import Window
-    return ranked.withColumn("position", F.row_number().over(Window.orderBy(*order_cols)))
+    from tillroll.operators.ranking import positions
+    return positions(ranked, [], list(order_cols), "position")
 
 
 class ResultStore:
