@@ -146,3 +146,25 @@ def test_request_checks(argv, status, out):
     r = check_request(argv)
     assert r.status == status
     assert r.output_dir == out
+
+
+def test_listing_a_landing_directory_feeds_the_manifest(spark, tmp_path):
+    from tillroll.operators import feed
+    from tillroll.sources.landing import list_landing, listing_as_arrivals
+
+    landing = write_files(tmp_path / "landing", {
+        "Shop-1-20210101-07.csv": GOLDEN["Shop-1-20210101-07.csv"],
+        "Shop-2-20210101-7.csv": [],
+        "Shop-x-20210101-07.csv": [],
+        "notes.csv": [],
+    })
+    (landing / "Shop-3-20210101-07.csv.tmp").write_text("partial", encoding="utf-8")
+    listing = list_landing(spark, str(landing))
+    assert "content" not in listing.columns
+    manifest = feed.feed_manifest(listing_as_arrivals(listing)).collect()
+    names = {r.file_name: (r.shop, r.is_valid) for r in manifest}
+    assert names == {"Shop-1-20210101-07.csv": (1, True), "Shop-2-20210101-7.csv": (2, True),
+                     "Shop-x-20210101-07.csv": (None, False)}
+    hours = feed.feed_hourly_batches(listing_as_arrivals(listing),
+                                     spark.createDataFrame([(1,), (2,)], "shop_id long")).collect()
+    assert [(r.n_files, r.n_shops_seen, r.is_complete) for r in hours] == [(2, 2, True)]
