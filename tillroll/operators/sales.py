@@ -269,5 +269,5 @@ def discount_by_month(lines: DataFrame) -> DataFrame:
         "order_ym", "n_lines", "discounted_lines",
         (F.col("discounted_lines") / F.col("n_lines")).alias("discounted_share"),
         (F.col("_gross") - F.col("_net")).cast("double").alias("discount_cost"),
-        F.when(F.col("_gross") != 0, ((F.col("_gross") - F.col("_net")) / F.col("_gross"))
-               .cast("double")).alias("discount_rate"))
+        F.when(F.col("_gross") != 0, (F.col("_gross") - F.col("_net")).cast("double")
+               / F.col("_gross").cast("double")).alias("discount_rate"))

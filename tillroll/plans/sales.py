@@ -331,5 +331,5 @@ t AS (SELECT order_ym, count(*) AS n_lines, count(*) FILTER (WHERE Discount <> 0
       FROM lines WHERE Amount IS NOT NULL AND Price IS NOT NULL AND Discount IS NOT NULL
       GROUP BY order_ym)
 SELECT order_ym, n_lines, discounted_lines, discounted_lines / n_lines AS discounted_share,
-       (g - n)::DOUBLE AS discount_cost, CASE WHEN g <> 0 THEN ((g - n) / g)::DOUBLE END AS discount_rate
+       (g - n)::DOUBLE AS discount_cost, CASE WHEN g <> 0 THEN (g - n)::DOUBLE / g::DOUBLE END AS discount_rate
 FROM t"""
