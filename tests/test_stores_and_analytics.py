@@ -11,7 +11,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, models, orders, requests
 from tillroll.operators.lines import enrich_lines
