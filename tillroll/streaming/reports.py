@@ -5,7 +5,8 @@ Report streams keep one aggregate row per product or shop in the state store
 trigger, replace the published result with the full current ranking. The
 state is bounded by the catalogue or the roster, never by the data.
 
-``start_shop_hour_stream`` keeps hourly windows per shop open forever and
+``start_shop_hour_stream`` keeps hourly windows per shop open forever (zone-less
+order times, so windows do not move with the session time zone) and
 runs in update mode: each trigger writes only the windows it changed into a
 folder named by the batch id, and ``read_latest_windows`` returns the newest
 version of every window. Distinct orders per window are kept as a set in the
@@ -86,12 +87,12 @@ def start_shop_hour_stream(raw_stream: DataFrame, changes_path: str, checkpoint:
     """Hourly windows of revenue, units and orders per shop, by order time."""
     lines = enrich_lines(raw_stream).withColumn("order_ts", order_ts("OrderID"))
     lines = lines.where(F.col("order_ts").isNotNull())
-    agg = (lines.groupBy("ShopID", F.window(F.col("order_ts").cast("timestamp"), "1 hour"))
+    agg = (lines.groupBy("ShopID", F.window("order_ts", "1 hour"))
            .agg(F.sum(exact_revenue()).alias("_rev"), F.sum("Amount").alias("TotalAmount"),
                 F.collect_set("OrderID").alias("_orders")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("ShopID", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+        (batch.select("ShopID", F.col("window.start").alias("window_start"),
                       F.col("_rev").cast("double").alias("TotalRevenue"), "TotalAmount",
                       F.size("_orders").cast("long").alias("n_orders"))
          .write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}"))
