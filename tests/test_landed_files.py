@@ -168,3 +168,21 @@ def test_listing_a_landing_directory_feeds_the_manifest(spark, tmp_path):
     hours = feed.feed_hourly_batches(listing_as_arrivals(listing),
                                      spark.createDataFrame([(1,), (2,)], "shop_id long")).collect()
     assert [(r.n_files, r.n_shops_seen, r.is_complete) for r in hours] == [(2, 2, True)]
+
+
+def test_a_shared_reordered_layout_reads_by_name(spark, tmp_path):
+    header = "Discount,Price,Note,ProductName,Amount,ProductID,OrderID"
+    landing = write_files(tmp_path / "landing", {
+        "Shop-1-20210101-07.csv": ["0,30000,x,Trà gừng,2,101,2021010107001000"],
+        "Shop-2-20210101-07.csv": ["15,45000,y,Flat white,3,105,2021010107002000"],
+    }, header=header)
+    got = sorted((r.OrderID, r.ProductID, r.Revenue)
+                 for r in enrich_lines(read_landed_csv(spark, str(landing))).collect())
+    assert got == [("2021010107001000", 101, 60000.0), ("2021010107002000", 105, 114750.0)]
+
+
+def test_missing_columns_are_reported(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"Shop-1-20210101-07.csv": ["1,2"]},
+                          header="OrderID,Amount")
+    with pytest.raises(ValueError):
+        read_landed_csv(spark, str(landing))

@@ -35,9 +35,30 @@ def csv_reader_options(glob: str = "*.csv") -> dict:
     }
 
 
+def landed_header(spark: SparkSession, path: str, glob: str = "*.csv") -> list[str]:
+    """Column names of the landed files, from the first line of one file.
+
+    Only a header line is read (no type inference). Raises ValueError when one
+    of the six order-line columns is missing.
+    """
+    names = (spark.read.option("header", "true").option("pathGlobFilter", glob)
+             .option("inferSchema", "false").csv(path).columns)
+    missing = [c for c in RAW_COLUMNS if c not in names]
+    if missing:
+        raise ValueError(f"landed files lack the columns {missing}; header is {names}")
+    return names
+
+
 def read_landed_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read every landed CSV under ``path`` as raw lines with their source file."""
-    df = (spark.read.schema(RAW_SCHEMA).options(**csv_reader_options(glob)).csv(path))
+    """Read every landed CSV under ``path`` as raw lines with their source file.
+
+    Columns are taken by header name: the declared all-text schema follows the
+    files' header, so a layout every file shares (reordered or with extra
+    columns) reads correctly, while a file whose header differs fails the read.
+    """
+    names = landed_header(spark, path, glob)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
+    df = spark.read.schema(schema).options(**csv_reader_options(glob)).csv(path)
     return with_source_file(df)
 
 
