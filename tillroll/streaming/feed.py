@@ -5,17 +5,18 @@ alerts to a Parquet sink, exactly once across restarts.
 
 ``start_hourly_completeness`` keeps one state row per delivered path (its
 latest length, by delivery id, so a re-delivered path stays one file) and
-after every trigger republishes the per-hour counts and completeness flags,
-computed from that state with the batch operator. There is no watermark: a
-file arriving days late updates its own hour.
+after every trigger recomputes only the hours whose files changed. There is
+no watermark: a file arriving days late updates its own hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.names import base_name, parse_shop_file_name
 from tillroll.operators import feed
 
 
@@ -29,19 +30,66 @@ def start_late_alerts(deliveries_stream: DataFrame, alerts_path: str, checkpoint
     return writer.start()
 
 
-def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, publish_path: str,
+def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, root: str,
                               checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep files per hour and completeness published as arrivals stream in."""
+    """Keep files per hour and completeness current as arrivals stream in.
+
+    The stream keeps one state row per path (latest length by delivery id,
+    first arrival) and runs in update mode, so a trigger only sees the paths
+    it changed. Each trigger
+    1. merges those paths into a path table under ``root/paths``, partitioned
+       by the day of the file's hour, rewriting only the touched days;
+    2. recomputes the hours those paths belong to from the path table and
+       writes them to ``root/hours/batch_id=<id>``; an hour left without a
+       usable file gets a row with ``n_files`` 0.
+    ``read_hourly_completeness`` returns the newest row of every hour. A
+    replayed batch rewrites the same rows, so the result stays the same.
+    """
     per_path = deliveries_stream.groupBy("path").agg(
         F.max_by("length", "delivery_id").alias("length"),
         F.max("delivery_id").alias("delivery_id"),
         F.min_by("arrived_at", "delivery_id").alias("arrived_at"))
+    paths_dir, hours_dir = f"{root}/paths", f"{root}/hours"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly = feed.feed_hourly_batches(batch, shops)
-        hourly.coalesce(1).write.mode("overwrite").parquet(publish_path)
+        spark = batch.sparkSession
+        changed = (batch.withColumns(parse_shop_file_name(base_name("path")))
+                   .where("is_valid")
+                   .withColumn("day", F.date_format("hour_ts", "yyyyMMdd"))
+                   .select("path", "length", "delivery_id", "arrived_at", "day", "hour_ts")
+                   .checkpoint(eager=True))
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        if not days:
+            return
+        try:
+            current = spark.read.parquet(paths_dir).where(F.col("day").isin(days))
+            kept = current.join(changed.select("path"), "path", "left_anti")
+            merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
+        except AnalysisException:   # first batch: no path table yet
+            merged = changed
+        (merged.repartition("day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(paths_dir))
+        hours = changed.select("hour_ts").distinct()
+        affected = merged.join(hours, "hour_ts", "left_semi")
+        hourly = feed.feed_hourly_batches(affected, shops)
+        expected = shops.select(F.count("*")).scalar()
+        emptied = (hours.join(hourly, "hour_ts", "left_anti")
+                   .select("hour_ts", F.lit(0).cast("long").alias("n_files"),
+                           F.lit(0).cast("long").alias("n_shops_seen"),
+                           expected.alias("expected"), F.lit(False).alias("is_complete")))
+        (hourly.unionByName(emptied).write.mode("overwrite")
+         .parquet(f"{hours_dir}/batch_id={batch_id}"))
 
-    writer = (per_path.writeStream.outputMode("complete").foreachBatch(write_batch)
+    writer = (per_path.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_hourly_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """The newest row of every hour written by ``start_hourly_completeness``."""
+    changes = spark.read.parquet(f"{root}/hours")
+    newest = F.max_by(F.struct("n_files", "n_shops_seen", "expected", "is_complete"), "batch_id")
+    return (changes.groupBy("hour_ts").agg(newest.alias("_v"))
+            .where(F.col("_v.n_files") > 0)
+            .select("hour_ts", "_v.n_files", "_v.n_shops_seen", "_v.expected", "_v.is_complete"))
