@@ -51,13 +51,23 @@ def rank_order(measure: str, keys: list[str]) -> list[Column]:
 
 
 def filter_month(lines: DataFrame, month: str) -> DataFrame:
-    """Lines whose order id names the given month."""
-    return lines.where(F.col("order_ym") == normalize_month(month))
+    """Lines whose order id names the given month.
+
+    The same condition is stated twice: on ``order_ym``, which prunes the
+    partitions of a table partitioned by month, and as a prefix of
+    ``OrderID``, which Parquet can push into the scan to skip row groups.
+    """
+    ym = normalize_month(month)
+    return lines.where((F.col("order_ym") == ym) & F.col("OrderID").startswith(ym))
 
 
 def filter_year(lines: DataFrame, year) -> DataFrame:
     """Lines whose order id names the given year (compared as text)."""
-    return lines.where(F.col("order_year") == str(year))
+    y = str(year)
+    cond = F.col("order_year") == y
+    if len(y) == 4:
+        cond = cond & F.col("OrderID").startswith(y)
+    return lines.where(cond)
 
 
 def units_by_product(lines: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

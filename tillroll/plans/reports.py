@@ -15,11 +15,18 @@ from tillroll.plans import common
 from tillroll.plans.common import ENRICHED_LINES_CTE
 from tillroll.plans.report_job import run_report
 from tillroll.session import work_dir
+from tillroll.sources.store import read_lines_table, write_lines_table
 
 
 def load_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line, typed and enriched with period, shop and revenue."""
-    return common.lines(spark, tables_dir)
+    """Every landed line, typed and enriched with period, shop and revenue.
+
+    The enriched lines are written as a Parquet table under a fresh folder of
+    the shared work area and returned as read back.
+    """
+    path = work_dir(spark, "lines")
+    write_lines_table(common.lines(spark, tables_dir), path)
+    return read_lines_table(spark, path)
 
 
 def decode_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,24 +76,24 @@ SELECT OrderID,
 FROM (SELECT DISTINCT OrderID, regexp_matches(OrderID, '^[0-9]{16,}$') AS ok
       FROM order_lines WHERE OrderID IS NOT NULL)"""
 
-TOP_PRODUCTS_SQL = f"""WITH {ENRICHED_LINES_CTE}
+TOP_PRODUCTS_REPORT_SQL = f"""WITH {ENRICHED_LINES_CTE}
 SELECT ProductID, ProductName, sum(Amount)::BIGINT AS TotalAmount FROM lines
 GROUP BY ProductID, ProductName
 ORDER BY TotalAmount DESC NULLS LAST, ProductID ASC NULLS FIRST, ProductName ASC NULLS FIRST
 LIMIT 10"""
 
-TOP_PRODUCTS_IN_MONTH_SQL = f"""WITH {ENRICHED_LINES_CTE}
+TOP_PRODUCTS_IN_MONTH_REPORT_SQL = f"""WITH {ENRICHED_LINES_CTE}
 SELECT ProductID, ProductName, sum(Amount)::BIGINT AS TotalAmount FROM lines
 WHERE order_ym = '202101' GROUP BY ProductID, ProductName
 ORDER BY TotalAmount DESC NULLS LAST, ProductID ASC NULLS FIRST, ProductName ASC NULLS FIRST
 LIMIT 5"""
 
-PRODUCT_REVENUE_IN_YEAR_SQL = f"""WITH {ENRICHED_LINES_CTE}
+PRODUCT_REVENUE_IN_YEAR_REPORT_SQL = f"""WITH {ENRICHED_LINES_CTE}
 SELECT ProductID, ProductName, sum(RevenueExact)::DOUBLE AS TotalRevenue FROM lines
 WHERE order_year = '2021' GROUP BY ProductID, ProductName
 ORDER BY TotalRevenue DESC NULLS LAST, ProductID ASC NULLS FIRST, ProductName ASC NULLS FIRST"""
 
-SHOP_REVENUE_IN_MONTH_SQL = f"""WITH {ENRICHED_LINES_CTE}
+SHOP_REVENUE_IN_MONTH_REPORT_SQL = f"""WITH {ENRICHED_LINES_CTE}
 SELECT ShopID, sum(RevenueExact)::DOUBLE AS TotalRevenue FROM lines
 WHERE order_ym = '202101' GROUP BY ShopID
 ORDER BY TotalRevenue DESC NULLS LAST, ShopID ASC NULLS FIRST"""

@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 from tillroll.operators.lines import ENRICHED_COLUMNS, enrich_lines
 
 
+def write_lines_table(lines: DataFrame, path: str) -> None:
+    """Write enriched lines as a Parquet table at ``path``, replacing it."""
+    lines.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
+
+
+def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_lines_table``, in the enriched-line column order."""
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+
+
 def write_catalog_table(lines: DataFrame, name: str, path: str) -> None:
     """Store enriched lines as an external catalog table partitioned by year and month.
 
