@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 SALT_BUCKETS = 64
 
 
@@ -46,6 +48,7 @@ def positions(df: DataFrame, group: list[str], order: list[Column], name: str =
     With ``size_name`` the group's row count is added as that column too.
     """
     spark = df.sparkSession
+    shared_dir(spark)   # makes sure a checkpoint folder is set
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sorted_df = (df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)

@@ -41,18 +41,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for job outputs and checkpoints.
+
+    This is the folder named by ``spark.checkpoint.dir``. When a session has
+    none, the session's warehouse folder (where Spark keeps managed tables,
+    shared storage on a cluster) is used instead, and the checkpoint folder is
+    set to a ``_checkpoints`` folder inside it so ``DataFrame.checkpoint``
+    works too.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            base = None
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import ENRICHED_COLUMNS, enrich_lines
+from tillroll.session import shared_dir
 
 
 def write_lines_table(lines: DataFrame, path: str) -> None:
@@ -86,6 +87,7 @@ class FileKeyedStore:
         checkpoint folder first, because a table cannot be read and
         overwritten in one plan.
         """
+        shared_dir(self.spark)   # makes sure a checkpoint folder is set
         targets = paths.select("input_file").distinct()
         new_lines = enrich_lines(raw_lines.join(targets, "input_file", "left_semi"))
         touched = targets.select(self._part().alias(self.PART)).distinct()

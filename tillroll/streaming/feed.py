@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.names import base_name, parse_shop_file_name
 from tillroll.operators import feed
+from tillroll.session import shared_dir
 
 
 def start_late_alerts(deliveries_stream: DataFrame, alerts_path: str, checkpoint: str,
@@ -53,6 +54,7 @@ def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, ro
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)   # makes sure a checkpoint folder is set
         changed = (batch.withColumns(parse_shop_file_name(base_name("path")))
                    .where("is_valid")
                    .withColumn("day", F.date_format("hour_ts", "yyyyMMdd"))
