@@ -67,3 +67,10 @@ def test_shop_file_names(spark, name, valid, shop, hour):
     row = spark.createDataFrame([(name,)], "n string").select(
         *[c.alias(k) for k, c in cols.items()]).first()
     assert (row.is_valid, row.shop, row.hour_ts) == (valid, shop, hour)
+
+
+@pytest.mark.parametrize("text,value", [("\t5", 5.0), ("5\r", 5.0), (" -2.5e1 ", -25.0),
+                                        ("1d", None), ("0x10", None), ("Infinity", None)])
+def test_number_cells_white_space_and_odd_forms(spark, text, value):
+    assert spark.createDataFrame([(text,)], "c string").select(
+        number_cell("c").alias("d")).first().d == value

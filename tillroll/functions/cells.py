@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A decimal number as tills write it: optional sign, digits with an optional
+# fraction (or a bare fraction), optional exponent, with white space around.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Exact decimal types used for money. Prices keep four decimals and discounts
 # (a percentage) four, so Amount x Price x (100 - Discount) x 0.01 is an exact
 # decimal(37,10) and sums of it stay exact until the final cast to double.
@@ -24,15 +28,14 @@ def _as_col(c) -> Column:
 def number_cell(cell) -> Column:
     """The cell's number as a double; null for empty or non-numeric text.
 
-    Spark's cast already trims white space and reads sign, fraction and
-    exponent; it also reads forms a till never means as numbers (``NaN``,
-    ``Infinity``, a ``d``/``f`` type suffix, hexadecimal), which are rejected
-    here without a regular expression, so parsing stays a cheap cast.
+    The text must be a plain decimal number (sign, digits, fraction,
+    exponent), with any white space around it. Checking the shape first keeps out forms a cast would also
+    read but a till never means as numbers (``NaN``, ``Infinity``, a ``d`` or
+    ``f`` type suffix, hexadecimal), and measured no slower than
+    checking characters one by one.
     """
     c = _as_col(cell)
-    d = c.try_cast("double")
-    odd_letters = F.length(F.translate(c, "dDfFxXpPnNiI", "")) != F.length(c)
-    return F.when(d.isNotNull() & ~odd_letters, d)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def integer_cell(cell) -> Column:
