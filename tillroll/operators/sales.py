@@ -201,7 +201,8 @@ def revenue_by_city_month(lines: DataFrame, shops: DataFrame) -> DataFrame:
     Lines are first reduced to one row per (shop, month) and only that small
     table is joined to the roster, so the join never sees individual lines.
     """
-    per_shop = (lines.groupBy(F.col("ShopID").try_cast("long").alias("_shop"), "order_ym")
+    shop = F.when(F.col("ShopID") != "", F.col("ShopID").try_cast("long"))
+    per_shop = (lines.groupBy(shop.alias("_shop"), "order_ym")
                 .agg(F.sum(exact_revenue()).alias("_rev")))
     roster = shops.select(F.col("shop_id"), F.col("city"))
     joined = per_shop.join(roster, per_shop._shop == roster.shop_id, "left")
