@@ -31,14 +31,21 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
+# Upper bound on rows per written file, so a partition that holds a large
+# share of the data is written as many files rather than one huge one.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_catalog_table(lines: DataFrame, name: str, path: str) -> None:
     """Store enriched lines as an external catalog table partitioned by year and month.
 
-    Writing again replaces the whole table.
+    There is no shuffle before the write: each task writes the months it
+    holds, so one month's data (a large share of the whole) is never funnelled
+    through one task. Writing again replaces the whole table.
     """
     (lines.select(*ENRICHED_COLUMNS)
-     .repartition("order_year", "order_ym")
      .write.mode("overwrite").partitionBy("order_year", "order_ym")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("path", path).saveAsTable(name))
 
 
@@ -64,8 +71,8 @@ class FileKeyedStore:
 
     def _write(self, lines: DataFrame, dynamic: bool) -> None:
         keyed = lines.select(*ENRICHED_COLUMNS).withColumn(self.PART, self._part())
-        writer = (keyed.repartition(self.PART).write.mode("overwrite")
-                  .partitionBy(self.PART))
+        writer = (keyed.write.mode("overwrite").partitionBy(self.PART)
+                  .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)

@@ -69,7 +69,7 @@ def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, ro
             merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
         except AnalysisException:   # first batch: no path table yet
             merged = changed
-        (merged.repartition("day").write.mode("overwrite")
+        (merged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(paths_dir))
         hours = changed.select("hour_ts").distinct()
         affected = merged.join(hours, "hour_ts", "left_semi")
