@@ -3,7 +3,9 @@
 Report streams keep one aggregate row per product or shop in the state store
 (no watermark: a file arriving weeks late still counts) and, after every
 trigger, replace the published result with the full current ranking. The
-state is bounded by the catalogue or the roster, never by the data.
+state is bounded by the catalogue or the roster, never by the data. The
+result goes to a Parquet folder (pass a path) or to any sink function, for
+example ``served_table_sink`` to keep a served result table current.
 
 ``start_shop_hour_stream`` keeps hourly windows per shop open forever (zone-less
 order times, so windows do not move with the session time zone) and
@@ -25,12 +27,33 @@ from tillroll.functions.cells import exact_revenue
 from tillroll.functions.order_id import order_ts
 from tillroll.operators import reports
 from tillroll.operators.lines import enrich_lines
+from tillroll.sources.results import ResultStore, with_position
 
 
-def _start(agg: DataFrame, publish: Callable[[DataFrame], DataFrame], publish_path: str,
+def parquet_sink(path: str) -> Callable[[DataFrame], None]:
+    """Replace a Parquet folder with each published result."""
+    def write(result: DataFrame) -> None:
+        result.coalesce(1).write.mode("overwrite").parquet(path)
+    return write
+
+
+def served_table_sink(store: ResultStore, name: str, measure: str,
+                      keys: list[str]) -> Callable[[DataFrame], None]:
+    """Replace a served result table (JDBC or catalog) with each published result.
+
+    Rows get their ``position`` in report order, as the read side expects.
+    """
+    def write(result: DataFrame) -> None:
+        store.write(with_position(result, reports.rank_order(measure, keys)), name)
+    return write
+
+
+def _start(agg: DataFrame, publish: Callable[[DataFrame], DataFrame], publish_path,
            checkpoint: str, interval: str | None) -> StreamingQuery:
+    sink = parquet_sink(publish_path) if isinstance(publish_path, str) else publish_path
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch).coalesce(1).write.mode("overwrite").parquet(publish_path)
+        sink(publish(batch))
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
