@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per order: its sorted set of distinct non-null product ids.
@@ -51,9 +53,12 @@ def pair_counts(lines: DataFrame, min_support: float) -> tuple[DataFrame, DataFr
 
     Baskets are cut down to frequent products (a pair can only be frequent if
     both its products are), then each basket emits its pairs with array
-    functions -- no self-join -- and one aggregate counts them.
+    functions -- no self-join -- and one aggregate counts them. The baskets
+    are read three times (count, item counts, pairs), so they are built once
+    and checkpointed to the shared checkpoint folder.
     """
-    order_baskets = baskets(lines)
+    shared_dir(lines.sparkSession)   # makes sure a checkpoint folder is set
+    order_baskets = baskets(lines).checkpoint(eager=True)
     n_orders = order_baskets.count()
     counts = item_counts(order_baskets)
     frequent = _frequent_ids(counts, n_orders, min_support)
