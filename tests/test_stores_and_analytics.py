@@ -181,3 +181,21 @@ def test_order_value_percentiles_nearest_rank(spark):
              str(10 * (i + 1)), "0") for i in range(10)]
     got = orders.order_value_percentiles_by_shop(enrich_lines(raw(spark, rows))).first()
     assert (got.n_orders, got.p50, got.p90, got.max_value) == (10, 50.0, 90.0, 100.0)
+
+
+def test_daily_upsert_adds_batches_and_ignores_replays(spark, tmp_path):
+    from tillroll.streaming.upsert import DailyShopRevenueTable
+
+    table = DailyShopRevenueTable(spark, str(tmp_path / "daily"))
+    first = enrich_lines(raw(spark, LINES[:3]))
+    second = enrich_lines(raw(spark, LINES[3:] + [LINES[0]]))
+    table.merge(first, 0)
+    table.merge(second, 1)
+    table.merge(first, 0)     # a replayed batch changes nothing
+    table.merge(second, 1)
+    got = {(r.ShopID, r.order_day): (r.TotalRevenue, r.n_lines) for r in table.read().collect()}
+    assert got == {("1", "20210101"): (60000.0 + 45000.0 + 60000.0, 3),
+                   ("2", "20210201"): (114750.0, 1),
+                   ("2", None): (45000.0, 1),
+                   ("", "20210101"): (-30000.0, 1),
+                   ("3", "TEST-012"): (None, 1)}
