@@ -21,14 +21,20 @@ def _decodable(oid: Column) -> Column:
 def wall_clock_hour(date_text: Column, hour_text: Column) -> Column:
     """``yyyyMMdd`` text plus an hour of day as a zone-less timestamp.
 
-    Null unless the date is a real calendar date and the hour is 0-23. Built
-    from a date, so it does not depend on the session time zone.
+    Null unless the date is a real calendar date and the hour is 0-23. The
+    date is checked with integer arithmetic (month 1-12, day within the
+    month's length) rather than a date-format parser, which is several times
+    cheaper per row, and the result does not depend on the session time zone.
     """
-    day = F.try_to_date(date_text, "yyyyMMdd")
+    digits = date_text.rlike(r"^[0-9]{8}$")
+    year = F.substring(date_text, 1, 4).try_cast("int")
+    month = F.substring(date_text, 5, 2).try_cast("int")
+    day = F.substring(date_text, 7, 2).try_cast("int")
     hour = hour_text.try_cast("int")
-    ok = date_text.rlike(r"^[0-9]{8}$") & day.isNotNull() & hour.between(0, 23)
-    return F.when(ok, day.cast("timestamp_ntz")
-                  + F.make_dt_interval(F.lit(0), hour))
+    plausible = digits & (year >= 1) & month.between(1, 12) & (day >= 1) & hour.between(0, 23)
+    month_days = F.when(plausible, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(plausible & (day <= month_days),
+                  F.make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)))
 
 
 def order_ts(oid="OrderID") -> Column:
