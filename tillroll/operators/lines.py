@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cells import exact_revenue, integer_cell, number_cell
 from tillroll.functions.names import shop_id_from_name
-from tillroll.functions.order_id import decode_columns
+from tillroll.functions.order_id import with_decoded
 
 ENRICHED_COLUMNS = ["OrderID", "ProductID", "ProductName", "Amount", "Price", "Discount",
                     "order_ym", "order_year", "input_file", "ShopID", "Revenue"]
@@ -51,7 +51,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
 
 def with_order_time(lines: DataFrame) -> DataFrame:
     """Add the decoded ``order_ts``, ``order_shop`` and ``order_seq`` of each line."""
-    return lines.withColumns(decode_columns("OrderID"))
+    return with_decoded(lines, "OrderID")
 
 
 def with_order_day(lines: DataFrame) -> DataFrame:
