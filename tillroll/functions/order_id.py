@@ -81,13 +81,15 @@ def with_decoded(df: DataFrame, oid: str = "OrderID") -> DataFrame:
     is matched once and each date part is read once per row.
     """
     c = F.col(oid)
-    ok = _decodable(c)
+    # The parts are not guarded by the match: a filter on order_ts is pushed
+    # below these projections with the parts inlined, and unguarded parts keep
+    # that pushed filter to a single pattern match per row.
     parts = df.withColumns({
-        "_ok": ok,
-        "_y": F.when(ok, F.substring(c, 1, 4).try_cast("int")),
-        "_m": F.when(ok, F.substring(c, 5, 2).try_cast("int")),
-        "_d": F.when(ok, F.substring(c, 7, 2).try_cast("int")),
-        "_h": F.when(ok, F.substring(c, 9, 2).try_cast("int")),
+        "_ok": _decodable(c),
+        "_y": F.substring(c, 1, 4).try_cast("int"),
+        "_m": F.substring(c, 5, 2).try_cast("int"),
+        "_d": F.substring(c, 7, 2).try_cast("int"),
+        "_h": F.substring(c, 9, 2).try_cast("int"),
     })
     decoded = parts.withColumns({
         "order_ts": _hour_from_parts(F.col("_ok"), F.col("_y"), F.col("_m"), F.col("_d"),
