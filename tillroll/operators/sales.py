@@ -171,28 +171,46 @@ def month_over_month_shop_growth(lines: DataFrame) -> DataFrame:
                          growth.alias("growth"))
 
 
+def _fully_priced() -> Column:
+    return (F.col("Amount").isNotNull() & F.col("Price").isNotNull()
+            & F.col("Discount").isNotNull())
+
+
 def discount_cost_by_product(lines: DataFrame) -> DataFrame:
-    """Gross sales, net revenue and discount given away, per product."""
-    full = lines.where(F.col("Amount").isNotNull() & F.col("Price").isNotNull()
-                       & F.col("Discount").isNotNull())
-    agg = full.groupBy(*PRODUCT_KEYS).agg(
-        F.sum(exact_gross()).alias("_gross"), F.sum(exact_revenue()).alias("_net"),
-        F.count(F.when(F.col("Discount") != 0, True)).alias("discounted_lines"))
-    return agg.select(*PRODUCT_KEYS, F.col("_gross").cast("double").alias("gross"),
-                      F.col("_net").cast("double").alias("net"),
-                      (F.col("_gross") - F.col("_net")).cast("double").alias("discount_cost"),
-                      "discounted_lines")
+    """Gross sales, net revenue and discount given away, per product.
+
+    Only lines with Amount, Price and Discount count. They are picked inside
+    the aggregate (conditional sums, then groups without such a line are
+    dropped) rather than by a filter, which Spark would push below the
+    parsing and so parse every cell twice.
+    """
+    full = _fully_priced()
+    agg = lines.groupBy(*PRODUCT_KEYS).agg(
+        F.sum(F.when(full, exact_gross())).alias("_gross"),
+        F.sum(F.when(full, exact_revenue())).alias("_net"),
+        F.count(F.when(full & (F.col("Discount") != 0), True)).alias("discounted_lines"),
+        F.count(F.when(full, True)).alias("_n"))
+    return agg.where(F.col("_n") > 0).select(
+        *PRODUCT_KEYS, F.col("_gross").cast("double").alias("gross"),
+        F.col("_net").cast("double").alias("net"),
+        (F.col("_gross") - F.col("_net")).cast("double").alias("discount_cost"),
+        "discounted_lines")
 
 
 def unit_price_stats_by_product_month(lines: DataFrame) -> DataFrame:
-    """Lowest, highest and plain mean unit price of each product id per month."""
+    """Lowest, highest and plain mean unit price of each product id per month.
+
+    Lines without a price are skipped by the aggregates themselves (and groups
+    with no priced line dropped), not by a filter pushed below the parsing.
+    """
     from tillroll.functions.cells import PRICE_DECIMAL
-    return (lines.where(F.col("Price").isNotNull())
-            .groupBy("order_ym", "ProductID")
-            .agg(F.min("Price").alias("min_price"), F.max("Price").alias("max_price"),
-                 (F.sum(F.col("Price").try_cast(PRICE_DECIMAL)).cast("double")
-                  / F.count("*")).alias("avg_price"),
-                 F.count("*").alias("n_lines")))
+    agg = (lines.groupBy("order_ym", "ProductID")
+           .agg(F.min("Price").alias("min_price"), F.max("Price").alias("max_price"),
+                F.sum(F.col("Price").try_cast(PRICE_DECIMAL)).alias("_sum"),
+                F.count("Price").alias("n_lines")))
+    return agg.where(F.col("n_lines") > 0).select(
+        "order_ym", "ProductID", "min_price", "max_price",
+        (F.col("_sum").cast("double") / F.col("n_lines")).alias("avg_price"), "n_lines")
 
 
 def revenue_by_city_month(lines: DataFrame, shops: DataFrame) -> DataFrame:
@@ -260,13 +278,13 @@ def weekday_revenue_profile(lines: DataFrame) -> DataFrame:
 
 def discount_by_month(lines: DataFrame) -> DataFrame:
     """Per month: lines with a full price, the share discounted, and the discount cost."""
-    full = lines.where(F.col("Amount").isNotNull() & F.col("Price").isNotNull()
-                       & F.col("Discount").isNotNull())
-    agg = full.groupBy("order_ym").agg(
-        F.count("*").alias("n_lines"),
-        F.count(F.when(F.col("Discount") != 0, True)).alias("discounted_lines"),
-        F.sum(exact_gross()).alias("_gross"), F.sum(exact_revenue()).alias("_net"))
-    return agg.select(
+    full = _fully_priced()
+    agg = lines.groupBy("order_ym").agg(
+        F.count(F.when(full, True)).alias("n_lines"),
+        F.count(F.when(full & (F.col("Discount") != 0), True)).alias("discounted_lines"),
+        F.sum(F.when(full, exact_gross())).alias("_gross"),
+        F.sum(F.when(full, exact_revenue())).alias("_net"))
+    return agg.where(F.col("n_lines") > 0).select(
         "order_ym", "n_lines", "discounted_lines",
         (F.col("discounted_lines") / F.col("n_lines")).alias("discounted_share"),
         (F.col("_gross") - F.col("_net")).cast("double").alias("discount_cost"),
