@@ -155,11 +155,13 @@ def month_over_month_shop_growth(lines: DataFrame) -> DataFrame:
     The previous month is found by an equi-join on (shop, month - 1), so a
     missing month is never bridged.
     """
+    real_month = F.col("order_ym").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$")
+    # Tied to an aggregate column so the check runs per shop-month, not per line.
     monthly = (shop_revenue_by_month(lines)
-               .where(F.col("order_ym").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"))
+               .where(F.when(F.col("n_lines") > 0, real_month).otherwise(False))
                .select("ShopID", "order_ym", "TotalRevenue"))
-    month_index = (F.substring("order_ym", 1, 4).cast("int") * 12
-                   + F.substring("order_ym", 5, 2).cast("int") - 1)
+    month_index = (F.substring("order_ym", 1, 4).try_cast("int") * 12
+                   + F.substring("order_ym", 5, 2).try_cast("int") - 1)
     cur = monthly.withColumn("_idx", month_index)
     prev = monthly.select(F.col("ShopID").alias("_shop"),
                           (month_index + 1).alias("_idx"),
