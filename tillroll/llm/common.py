@@ -52,24 +52,24 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start)
 
 
-def possible_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
+def possible_members(df: DataFrame, column: str, members: DataFrame,
+                     others: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in the one column of ``members``.
 
-    Every true member stays; a few others may. ``members`` becomes a bitmap of
-    MEMBER_BITS bits (8 MB whatever the data's size), which is broadcast, so
-    rows that a later join would drop need not be shuffled to it.
+    Every true member stays; a few other rows may. With ``others`` the result is
+    the rest of the rows instead. ``members`` becomes a bitmap of MEMBER_BITS
+    bits (8 MB whatever the data's size), which is broadcast, so rows that a
+    later join would drop need not be shuffled to it.
     """
     def bit(name: str):
         return F.pmod(F.xxhash64(F.col(name)), F.lit(MEMBER_BITS))
 
-    only = members.columns[0]
-    bitmap = (members.select(bit(only).alias("_bit"))
+    bitmap = (members.select(bit(members.columns[0]).alias("_bit"))
               .groupBy(F.expr(f"_bit div {BITMAP_BITS}").alias("_chunk"))
               .agg(F.expr(f"bitmap_construct_agg(_bit % {BITMAP_BITS})").alias("_bits")))
     byte = F.expr(f"conv(hex(substring(_bits, cast((_bit % {BITMAP_BITS}) div 8 as int) + 1, 1)),"
                   " 16, 10)").cast("int")
-    return (df.withColumn("_bit", bit(column))
-            .withColumn("_chunk", F.expr(f"_bit div {BITMAP_BITS}"))
-            .join(F.broadcast(bitmap), "_chunk")
-            .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    found = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    return (df.withColumn("_bit", bit(column)).withColumn("_chunk", F.expr(f"_bit div {BITMAP_BITS}"))
+            .join(F.broadcast(bitmap), "_chunk", "left").where(~found if others else found)
             .select(*[df[c] for c in df.columns]))
