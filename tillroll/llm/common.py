@@ -73,3 +73,13 @@ def possible_members(df: DataFrame, column: str, members: DataFrame,
     return (df.withColumn("_bit", bit(column)).withColumn("_chunk", F.expr(f"_bit div {BITMAP_BITS}"))
             .join(F.broadcast(bitmap), "_chunk", "left").where(~found if others else found)
             .select(*[df[c] for c in df.columns]))
+
+
+def without_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` does not occur in the one column of ``members``.
+
+    Only the few rows that may occur there are shuffled to find out.
+    """
+    unsure = possible_members(df, column, members)
+    return (possible_members(df, column, members, others=True)
+            .unionByName(unsure.join(members.toDF(column), column, "left_anti").select(*df.columns)))

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import byte_slices, read_table
+from tillroll.llm.common import byte_slices, possible_members, read_table
 from tillroll.session import work_dir
 
 RULES_VERSION = 1
+MARK = "[secret]"
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key", "web_token", "url_login")
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
@@ -90,10 +91,27 @@ def with_secrets(docs: DataFrame, ledger: str | None = None, text: str = "text",
     keeps its own, under the shared folder.
     """
     found = scan_new(docs, ledger or work_dir(docs.sparkSession, "secret-ledger"), text)
+    found = found.where(F.size("_spans") > 0)
     rest = [c for c in docs.columns if c != name]
-    return (docs.select(*rest, _blob(text).alias("_blob"))
-            .join(found.where(F.size("_spans") > 0), "_blob", "left")
-            .select(*rest, F.coalesce("_spans", F.array().cast(SPANS_TYPE)).alias(name)))
+    rows, nothing = docs.select(*rest, _blob(text).alias("_blob")), F.array().cast(SPANS_TYPE)
+    clean = possible_members(rows, "_blob", found.select("_blob"), others=True)
+    unsure = possible_members(rows, "_blob", found.select("_blob")).join(found, "_blob", "left")
+    return clean.select(*rest, nothing.alias(name)).unionByName(
+        unsure.select(*rest, F.coalesce("_spans", nothing).alias(name)))
+
+
+def redacted(text: str, spans: str) -> Column:
+    """Column: ``text`` with ``[secret]`` in place of each run of overlapping ``spans``."""
+    def step(done: Column, span: Column) -> Column:
+        gap = span.start - done.at
+        before = F.when(gap >= 0, F.concat(F.substring(text, done.at + 1, gap), F.lit(MARK)))
+        return F.struct(F.concat(done.text, F.coalesce(before, F.lit(""))).alias("text"),
+                        F.greatest(done.at, span.end).alias("at"))
+
+    begun = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    return F.when(F.size(spans) > 0, F.aggregate(
+        spans, begun, step, lambda done: F.concat(done.text, F.substring(
+            text, done.at + 1, F.length(text))))).otherwise(F.col(text))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
