@@ -39,7 +39,7 @@ LAST = np.uint32(0xFFFFFFFF)
 def _sliding(values: np.ndarray, size: int, least) -> np.ndarray:
     """The minimum or maximum of every ``size`` values in a row."""
     count = len(values)
-    padded = np.resize(values[-1:], -(-count // size) * size + size)
+    padded = np.full(-(-count // size) * size + size, values[-1])
     padded[:count] = values
     blocks = padded.reshape(-1, size)
     ahead = least.accumulate(blocks, axis=1).ravel()
