@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 MEMBER_BITS = 1 << 26
 BITMAP_BITS = 8 * 4096   # bits in one row of Spark's bitmap functions
 

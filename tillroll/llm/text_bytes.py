@@ -48,7 +48,7 @@ class RollingHash:
     """64-bit hashes of any substrings of a run of bytes, equal for equal substrings."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << max(22, int(len(data) + 1).bit_length()))
+        up, self.down = _powers(1 << max(20, int(len(data) + 1).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values()[data] * up[:len(data)], out=self.sums[1:])
 
