@@ -169,7 +169,7 @@ def predict(docs: DataFrame, langs: list[str], machines: dict, key: str = "doc_i
                 table = np.append(weights[:FEATURES], 0.0)
                 sums = np.concatenate([[0], np.cumsum(table[numbers])])[bounds]
                 margins[pair] = np.diff(sums) * SCALE / totals + weights[FEATURES]
-            family, score = _decide(top, "", margins, size)
+            family, score = _decide(top, "", margins, size) if top else (np.zeros(size), np.zeros(size))
             found = np.full(size, UNKNOWN, object)
             for i, name in enumerate(top):
                 own = family == i
