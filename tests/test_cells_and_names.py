@@ -74,3 +74,26 @@ def test_shop_file_names(spark, name, valid, shop, hour):
 def test_number_cells_white_space_and_odd_forms(spark, text, value):
     assert spark.createDataFrame([(text,)], "c string").select(
         number_cell("c").alias("d")).first().d == value
+
+
+def test_revenue_outside_the_exact_types_is_not_lost(spark):
+    from tillroll.functions.cells import exact_gross, exact_revenue, sum_exact
+
+    rows = [(2, 1e10, 10.0), (1, 50.0, 1000.0), (3, 1.23456, 0.0), (4, 2.5, 5.0), (1, None, 0.0)]
+    lines = spark.createDataFrame(rows, "Amount int, Price double, Discount double")
+    found = [r[0] for r in lines.select(exact_revenue().cast("double")).collect()]
+    assert found == [1.8e10, -450.0, 3.70368, 9.5, None]
+    assert lines.select(sum_exact(exact_revenue())).first()[0] == 18000000000 - 450 + 3.70368 + 9.5
+    assert lines.select(exact_gross().cast("double")).collect()[2][0] == 3.70368
+
+
+def test_ids_and_periods_ending_in_a_line_break_are_refused(spark):
+    from tillroll.functions.order_id import order_ts
+    from tillroll.operators.requests import request_outcomes
+
+    ids = spark.createDataFrame([("2021010107002013",), ("2021010107002013\n",)], "OrderID string")
+    assert [r[0] is None for r in ids.select(order_ts()).collect()] == [False, True]
+    asked = spark.createDataFrame([(1, ["d", "202101\n"]), (2, ["c", "2021\n"]), (3, ["d", "202101"])],
+                                  "request_id long, argv array<string>")
+    status = {r.request_id: r.status for r in request_outcomes(asked).collect()}
+    assert status == {1: "invalid", 2: "invalid", 3: "ok"}

@@ -51,12 +51,7 @@ def test_aggregates_combine_map_side(lines):
     assert plan.count("HashAggregate") >= 2   # partial, then final after the shuffle
 
 
-def test_spread_only_redistributes_scans_with_too_few_splits(spark, tmp_path):
-    from tillroll.sources.lines import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2
-    assert "RoundRobinPartitioning" not in plan_of(spread(many))
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == cores
+def test_lines_are_scanned_without_a_shuffle(spark, data_dir):
+    from tillroll.sources.lines import read_raw_lines
+
+    assert "Exchange" not in plan_of(read_raw_lines(spark, str(data_dir / "sf0.001")))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 # fraction (or a bare fraction), optional exponent, with white space around.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Exact decimal types used for money. Prices keep four decimals and discounts
-# (a percentage) four, so Amount x Price x (100 - Discount) x 0.01 is an exact
-# decimal(37,10) and sums of it stay exact until the final cast to double.
+# Exact decimal types used for money. Prices and discounts (a percentage) with up
+# to four decimals give Amount x Price x (100 - Discount) x 0.01 as an exact
+# decimal(37,10), and sums of it stay exact until the final cast to double. Factors
+# that these types cannot hold are multiplied as doubles instead, never dropped.
 PRICE_DECIMAL = "decimal(14,4)"
 DISCOUNT_DECIMAL = "decimal(7,4)"
+REVENUE_DECIMAL = "decimal(37,10)"
 REVENUE_SUM_DECIMAL = "decimal(38,10)"
 
 
@@ -49,15 +51,21 @@ def exact_revenue(amount="Amount", price="Price", discount="Discount") -> Column
     Amount x Price x (100 - Discount) / 100, with Discount a percentage. Null
     when any factor is null.
     """
-    a = _as_col(amount).cast("decimal(10,0)")
-    p = _as_col(price).try_cast(PRICE_DECIMAL)
-    d = _as_col(discount).try_cast(DISCOUNT_DECIMAL)
-    return a * p * (F.lit(100).cast("decimal(3,0)") - d) * F.lit(0.01).cast("decimal(2,2)")
+    units, full, off = _as_col(amount), _as_col(price), _as_col(discount)
+    p, d = full.try_cast(PRICE_DECIMAL), off.try_cast(DISCOUNT_DECIMAL)
+    exact = (units.cast("decimal(10,0)") * p * (F.lit(100).cast("decimal(3,0)") - d)
+             * F.lit(0.01).cast("decimal(2,2)"))
+    rough = units.cast("double") * full * (F.lit(100.0) - off) / 100
+    held = (p.cast("double") == full) & (d.cast("double") == off)
+    return F.when(held, exact.cast(REVENUE_DECIMAL)).otherwise(rough.try_cast(REVENUE_DECIMAL))
 
 
 def exact_gross(amount="Amount", price="Price") -> Column:
     """Amount x Price as an exact decimal (sales before discount)."""
-    return _as_col(amount).cast("decimal(10,0)") * _as_col(price).try_cast(PRICE_DECIMAL)
+    units, full = _as_col(amount), _as_col(price)
+    p = full.try_cast(PRICE_DECIMAL)
+    return (F.when(p.cast("double") == full, (units.cast("decimal(10,0)") * p).cast(REVENUE_DECIMAL))
+            .otherwise((units.cast("double") * full).try_cast(REVENUE_DECIMAL)))
 
 
 def sum_exact(expr: Column) -> Column:

@@ -15,7 +15,7 @@ from tillroll.functions.cells import _as_col
 
 
 def _decodable(oid: Column) -> Column:
-    return oid.rlike(r"^[0-9]{16,}$")
+    return oid.rlike(r"^[0-9]{16,}\z")
 
 
 def _days_in_month(year: Column, month: Column) -> Column:
@@ -33,7 +33,7 @@ def wall_clock_hour(date_text: Column, hour_text: Column) -> Column:
     which is several times cheaper per row, and the timestamp is the date
     plus an hour interval, so it does not depend on the session time zone.
     """
-    digits = date_text.rlike(r"^[0-9]{8}$")
+    digits = date_text.rlike(r"^[0-9]{8}\z")
     return _hour_from_parts(digits, F.substring(date_text, 1, 4).try_cast("int"),
                             F.substring(date_text, 5, 2).try_cast("int"),
                             F.substring(date_text, 7, 2).try_cast("int"),

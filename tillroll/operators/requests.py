@@ -49,8 +49,8 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     year = F.when(mode == "c", _arg(2))
     k_ok = k_text.rlike(_K) & ~k_text.rlike(_NEGATIVE_K)
     invalid = ((mode.isin("a", "b") & ~F.coalesce(k_ok, F.lit(False)))
-               | (mode.isin("b", "d") & ~F.coalesce(month.rlike(r"^[0-9]{6}$"), F.lit(False)))
-               | ((mode == "c") & ~F.coalesce(year.rlike(r"^[0-9]+$"), F.lit(False))))
+               | (mode.isin("b", "d") & ~F.coalesce(month.rlike(r"^[0-9]{6}\z"), F.lit(False)))
+               | ((mode == "c") & ~F.coalesce(year.rlike(r"^[0-9]+\z"), F.lit(False))))
     status = F.when(usage, "usage").when(invalid, "invalid").otherwise("ok")
     out_dir = (F.when(mode == "a", F.concat(F.lit("top_k_products_"), k_text))
                .when(mode == "b", F.concat(F.lit("top_k_products_month_"), month))

@@ -74,11 +74,7 @@ class ResultStore:
         """Replace the named table's content with ``df``."""
         self.check_name(name)
         if self.kind == "jdbc":
-            props = dict(self.properties)
-            text_types = _jdbc_text_types(df)
-            if text_types:
-                props.setdefault("createTableColumnTypes", text_types)
-            df.write.jdbc(self.url, name, mode="overwrite", properties=props)
+            df.write.jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
         else:
             writer = df.write.mode("overwrite")
             if self.location:
@@ -98,13 +94,6 @@ class ResultStore:
         return df.orderBy("position")
 
 
-def _jdbc_text_types(df: DataFrame) -> str:
-    """Declare text columns as VARCHAR so any database can store them."""
-    cols = [f"{f.name} VARCHAR(1024)" for f in df.schema.fields
-            if f.dataType.typeName() == "string"]
-    return ", ".join(cols)
-
-
 def records_json(df: DataFrame, columns: list[str]) -> DataFrame:
     """Each row as a JSON object with the given keys in order, beside position."""
     return df.select("position", F.to_json(F.struct(*columns)).alias("record"))

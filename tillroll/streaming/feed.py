@@ -11,14 +11,13 @@ no watermark: a file arriving days late updates its own hour.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.names import base_name, parse_shop_file_name
 from tillroll.operators import feed
-from tillroll.session import shared_dir
+from tillroll.session import path_exists, shared_dir
 
 
 def start_late_alerts(deliveries_stream: DataFrame, alerts_path: str, checkpoint: str,
@@ -63,11 +62,11 @@ def start_hourly_completeness(deliveries_stream: DataFrame, shops: DataFrame, ro
         days = [r.day for r in changed.select("day").distinct().collect()]
         if not days:
             return
-        try:
+        if path_exists(spark, paths_dir):
             current = spark.read.parquet(paths_dir).where(F.col("day").isin(days))
             kept = current.join(changed.select("path"), "path", "left_anti")
             merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        except AnalysisException:   # first batch: no path table yet
+        else:   # first batch: no path table yet
             merged = changed
         (merged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(paths_dir))

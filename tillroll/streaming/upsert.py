@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.cells import REVENUE_SUM_DECIMAL, exact_revenue
 from tillroll.operators.lines import enrich_lines, with_order_day
+from tillroll.session import path_exists
 
 COMMITS = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
@@ -28,10 +29,9 @@ class DailyShopRevenueTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
-        except Exception:  # no commit yet: the folder does not exist
+        if not path_exists(self.spark, f"{self.root}/commits"):   # no commit yet
             return self.spark.createDataFrame([], COMMITS)
+        return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
 
     def committed(self, batch_id: int) -> bool:
         return self._commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
