@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from odd_rows import odd_docs, odd_texts
 from tillroll.llm.components import components
 from tillroll.llm.fingerprints import fingerprint, likeness
 from tillroll.llm.language import predict, train

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from odd_rows import odd_docs, odd_texts
 from tillroll.llm.common import tokenizer_path
 from tillroll.llm.lexicon import Automaton, encode_decode
 from tillroll.llm.packing import bin_plan, packed_documents
