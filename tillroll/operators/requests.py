@@ -7,7 +7,7 @@ request in one Spark job instead of one job per request:
 
 1. the lines are reduced once to units and exact revenue per
    (month, shop, product) -- the finest grain any report needs -- and that
-   small table is persisted;
+   small table is checkpointed;
 2. each report kind is ranked from it per period (all time, month, year)
    with ``ranking.positions``, so a month with millions of shops is ranked
    by many tasks;
@@ -18,6 +18,8 @@ request in one Spark job instead of one job per request:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.cells import exact_revenue
 from tillroll.operators.ranking import positions
 from tillroll.operators.reports import PRODUCT_KEYS, rank_order
+from tillroll.session import path_exists, shared_dir
+from tillroll.sources.results import write_result_csv
 
 RESULT_COLUMNS = ["ProductID", "ProductName", "ShopID", "TotalAmount", "TotalRevenue"]
 
+# The columns of each mode's report.
+REPORT_COLUMNS = {"a": [*PRODUCT_KEYS, "TotalAmount"], "b": [*PRODUCT_KEYS, "TotalAmount"],
+                  "c": [*PRODUCT_KEYS, "TotalRevenue"], "d": ["ShopID", "TotalRevenue"]}
+
 _K = r"^\s*[+-]?[0-9]+\s*$"
 _NEGATIVE_K = r"^\s*-0*[1-9]"
 
@@ -73,9 +81,10 @@ def _ranked(df: DataFrame, period: str | None, measure: str, keys: list[str]) ->
 def run_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Result rows of every valid request, tagged with request_id and position."""
     valid = request_outcomes(requests).where(F.col("status") == "ok")
+    shared_dir(lines.sparkSession)   # makes sure a checkpoint folder is set
     base = (lines.groupBy("order_ym", "ShopID", *PRODUCT_KEYS)
             .agg(F.sum("Amount").alias("_units"), F.sum(exact_revenue()).alias("_rev"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
 
     units_all = _ranked(base.groupBy(*PRODUCT_KEYS).agg(F.sum("_units").alias("TotalAmount")),
                         None, "TotalAmount", PRODUCT_KEYS)
@@ -127,23 +136,45 @@ def run_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def latest_per_output_dir(requests: DataFrame) -> DataFrame:
-    """The newest valid request for each output directory.
+    """The newest valid request for each output directory, and its mode.
 
     Writing a report replaces its directory, so when several requests share a
     directory (mode ``b`` leaves K out of the name) the newest one's rows stand.
     """
     valid = request_outcomes(requests).where(F.col("status") == "ok")
-    return (valid.groupBy("output_dir").agg(F.max("request_id").alias("request_id")))
+    return valid.groupBy("output_dir", "mode").agg(F.max("request_id").alias("request_id"))
 
 
 def write_request_results(results: DataFrame, requests: DataFrame, results_root: str) -> None:
-    """Write each output directory's result as CSV, one partition folder per directory.
+    """Write each output directory's result as CSV to ``results_root/output_dir``.
 
-    One distributed write: rows are partitioned by ``output_dir`` and sorted by
-    position inside each folder.
+    ``results_root`` must not exist yet. A directory holds the report's own
+    columns in one file with a header, which is all there is for a report
+    without rows. Each mode is one distributed write, partitioned by directory;
+    the partitions' folders then get their plain names.
     """
-    latest = latest_per_output_dir(requests)
-    rows = results.join(latest, "request_id").select("output_dir", "position", *RESULT_COLUMNS)
-    (rows.repartition("output_dir").sortWithinPartitions("output_dir", "position")
-     .write.mode("overwrite").option("header", "true")
-     .partitionBy("output_dir").csv(results_root))
+    spark = results.sparkSession
+    if path_exists(spark, results_root):
+        raise FileExistsError(results_root)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(results_root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest = latest_per_output_dir(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    for mode, columns in REPORT_COLUMNS.items():
+        own, staged = latest.where(F.col("mode") == mode), f"{results_root}/_staged_{mode}"
+        (results.join(own, "request_id").select("output_dir", "position", *columns)
+         .repartition("output_dir").sortWithinPartitions("output_dir", "position").drop("position")
+         .write.option("header", "true").partitionBy("output_dir").csv(staged))
+        written = set()
+        for folder in files.listStatus(new_path(staged)):
+            key, _, name = folder.getPath().getName().partition("=")
+            if key == "output_dir":
+                written.add(unquote(name))
+                if not files.rename(folder.getPath(), new_path(results_root, unquote(name))):
+                    raise OSError(f"cannot move {folder.getPath()}")
+        files.delete(new_path(staged), True)
+        schema = results.select(*columns).schema
+        for row in own.select("output_dir").toLocalIterator():
+            if row.output_dir not in written:
+                write_result_csv(spark.createDataFrame([], schema),
+                                 f"{results_root}/{row.output_dir}")
+    latest.unpersist()

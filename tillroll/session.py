@@ -64,6 +64,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it began this checkpoint folder.
+
+    Batch numbers start at 0 again with a new checkpoint; together with this id
+    they name a batch for good.
+    """
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first().id
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; storage errors are raised, not taken for a no."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

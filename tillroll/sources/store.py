@@ -50,8 +50,17 @@ def write_catalog_table(lines: DataFrame, name: str, path: str) -> None:
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """The catalog table in the enriched-line column order."""
-    return spark.table(name).select(*ENRICHED_COLUMNS)
+    """The catalog table in the enriched-line column order.
+
+    A partition cannot be named by an empty text, so lines with an empty order
+    id lie among those without one; their periods are taken from the id again.
+    """
+    table = spark.table(name)
+    unnamed = (table.where(F.col("order_ym").isNull())
+               .withColumn("order_ym", F.substring("OrderID", 1, 6))
+               .withColumn("order_year", F.substring("OrderID", 1, 4)))
+    return (table.where(F.col("order_ym").isNotNull()).select(*ENRICHED_COLUMNS)
+            .unionByName(unnamed.select(*ENRICHED_COLUMNS)))
 
 
 class FileKeyedStore:

@@ -2,10 +2,11 @@
 
 Each micro-batch of landed lines is totalled per (ShopID, order_day) and
 merged into the table by key: existing keys add the batch totals, new keys
-are inserted. Every merge writes a new snapshot folder named by the batch id
-and then records the batch id in a commit log; a batch whose id is already
+are inserted. Every merge writes a new numbered snapshot folder and then
+records the stream and batch id in a commit log; a batch that is already
 recorded is skipped, so replaying a batch (after a failure, or on purpose)
-changes nothing. Revenue is kept as an exact decimal in the snapshots.
+changes nothing, while a stream with a new checkpoint, whose batch ids start
+again, still adds its batches. Revenue is kept as an exact decimal in the snapshots.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.cells import REVENUE_SUM_DECIMAL, exact_revenue
 from tillroll.operators.lines import enrich_lines, with_order_day
-from tillroll.session import path_exists
+from tillroll.session import path_exists, stream_id
 
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType(), False)])
+COMMITS = T.StructType([T.StructField("snapshot", T.LongType(), False),
+                        T.StructField("stream", T.StringType(), False),
+                        T.StructField("batch_id", T.LongType(), False)])
 
 
 class DailyShopRevenueTable:
@@ -33,23 +36,26 @@ class DailyShopRevenueTable:
             return self.spark.createDataFrame([], COMMITS)
         return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
 
-    def committed(self, batch_id: int) -> bool:
-        return self._commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def committed(self, batch_id: int, stream: str = "") -> bool:
+        """Whether a stream's batch is in the table."""
+        return not self._commits().where((F.col("batch_id") == batch_id)
+                                         & (F.col("stream") == stream)).isEmpty()
 
-    def latest_batch(self) -> int | None:
-        return self._commits().agg(F.max("batch_id")).first()[0]
+    def latest_snapshot(self) -> int | None:
+        """The number of the last committed snapshot."""
+        return self._commits().agg(F.max("snapshot")).first()[0]
 
-    def _snapshot(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/snapshots/batch_id={batch_id}")
+    def _snapshot(self, number: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/snapshots/number={number}")
 
-    def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Add one batch of enriched lines into the table, once per batch id."""
-        if self.committed(batch_id):
+    def merge(self, lines: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Add one batch of enriched lines into the table, once per stream and batch id."""
+        if self.committed(batch_id, stream):
             return
         totals = with_order_day(lines).groupBy("ShopID", "order_day").agg(
             F.sum(exact_revenue()).cast(REVENUE_SUM_DECIMAL).alias("rev"),
             F.count("*").alias("n_lines"))
-        latest = self.latest_batch()
+        latest = self.latest_snapshot()
         if latest is None:
             merged = totals
         else:
@@ -66,13 +72,14 @@ class DailyShopRevenueTable:
                  .when(F.col("rev").isNull(), F.col("old_rev"))
                  .otherwise(F.col("old_rev") + F.col("rev")).cast(REVENUE_SUM_DECIMAL).alias("rev"),
                 (F.coalesce("old_n", F.lit(0)) + F.coalesce("n_lines", F.lit(0))).alias("n_lines"))
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/batch_id={batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], COMMITS)
+        number = 0 if latest is None else latest + 1
+        merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/number={number}")
+        (self.spark.createDataFrame([(number, stream, batch_id)], COMMITS)
          .write.mode("append").parquet(f"{self.root}/commits"))
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        latest = self.latest_batch()
+        latest = self.latest_snapshot()
         if latest is None:
             schema = "ShopID string, order_day string, TotalRevenue double, n_lines bigint"
             return self.spark.createDataFrame([], schema)
@@ -84,7 +91,7 @@ def start_daily_upsert(raw_stream: DataFrame, table: DailyShopRevenueTable, chec
                        interval: str | None = None) -> StreamingQuery:
     """Merge every micro-batch of landed lines into the daily table."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(enrich_lines(batch), batch_id)
+        table.merge(enrich_lines(batch), batch_id, stream_id(table.spark, checkpoint))
 
     writer = raw_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
