@@ -209,7 +209,7 @@ def link_near(table: DataFrame, key: str = "vec_id", vector: str = "embedding",
                   .withColumn("part", F.spark_partition_id()).select("id", "copies", "vector", "part")
                   .mapInArrow(_blocks(size, axes), BLOCK_TYPE))
     first = {r.part: r["count"] for r in blocks.groupBy("part").count().collect()}
-    starts = np.concatenate([[0], np.cumsum([first.get(p, 0) for p in range(parts)])]).tolist()
+    starts = np.concatenate([[0], np.cumsum([first.get(p, 0) for p in range(max(first) + 1)])]).tolist()
     numbered = blocks.withColumn("block", F.element_at(
         F.array(*[F.lit(s).cast("long") for s in starts]), F.col("part") + 1) + F.col("place"))
     pairs = near_blocks(numbered.select("block", "low", "high"), starts[-1], reach)
