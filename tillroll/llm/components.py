@@ -49,28 +49,34 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined()
 
 
+def _tangled(links: DataFrame) -> bool:
+    """Whether a node has two roots, or a root is itself below another node."""
+    ends = links.select(F.col("a").alias("node"), "b").unionByName(
+        links.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("b")))
+    bounds = ends.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high"),
+                                      F.max(F.col("b").isNull()).alias("above"))
+    return not bounds.where("low <> high or (low is not null and above)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node that ``links`` (two long columns) join to another.
 
     The root is the smallest node of the component, which has a row as well.
-    Each pass joins links within tasks, then points both each node's larger
-    neighbours and the node itself to its smallest neighbour, so components
-    shrink to stars in a logarithmic number of passes. Passes are checkpointed.
+    Links point from the larger node to the smaller. Each pass first moves every
+    link's lower end to that node's own smallest neighbour, then points each
+    node and its smaller neighbours to the smallest of them, and joins links
+    within tasks. Every step lowers the ends of links until only stars are left,
+    however the links are dealt over tasks. Passes are checkpointed.
     """
     links = links.toDF("a", "b").where("a <> b")
-    now = kept(links.mapInArrow(_contract, "a long, b long"))   # a > b
-    while True:
-        near = Window.partitionBy("a")
-        # all neighbours b < a of each a point to the smallest one; so does a
-        low = now.withColumn("least", F.min("b").over(near))
+    now = kept(links.mapInArrow(_contract, "a long, b long").distinct())   # a > b
+    while _tangled(now):
+        below = now.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("lower"))
+        moved = now.join(below, "b", "left").select("a", F.coalesce("lower", "b").alias("b"))
+        low = moved.withColumn("least", F.min("b").over(Window.partitionBy("a")))
         small = low.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                              F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
-                           .alias("e")).select("e.*").where("a <> b").distinct()
-        new = kept(small.repartition("b").mapInArrow(_contract, "a long, b long").distinct())
-        # a forest of stars: no root is below another node, and each node has one root
-        tangled = new.groupBy("a").count().where("count > 1").select("a").limit(1).count()
-        if not tangled and not new.select("b").join(new.select(F.col("a").alias("b")), "b",
-                                                    "left_semi").limit(1).count():
-            return new.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                new.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        now = new
+                           .alias("e")).select("e.*").where("a <> b")
+        now = kept(small.mapInArrow(_contract, "a long, b long").distinct())
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
