@@ -90,7 +90,7 @@ def rarity(described: DataFrame) -> np.ndarray:
     counts = (described.where("chunk is not null").select("chunk", "counts").repartition("chunk")
               .mapInArrow(_summed, "chunk int, counts binary"))
     total = np.zeros((1 << COUNTER_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
-    for row in counts.toLocalIterator():
+    for row in counts.collect():   # 16 rows, 8 MB in all
         total[row.chunk] = np.frombuffer(row.counts, np.int64)
     usual = max(np.median(total), 1)
     return np.clip(4 * np.log2(np.maximum(total.ravel(), 1) / usual), 0, 63).astype(np.uint64)
