@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_table, tokenizer_path, without_members
+from tillroll.llm.common import kept, read_table, tokenizer_path, without_members
 from tillroll.llm.near_documents import near_documents
 from tillroll.llm.packing import packed_documents
 from tillroll.llm.quality import rated
@@ -32,9 +32,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    copies = near_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return without_members(docs, "doc_id", copies)
+    """Keep one row of every group of near copies, that with the smallest id.
+
+    Ids may be missing or shared by several texts, so rows are told apart by a
+    number of their own. It is written down, as it may differ when computed again.
+    """
+    path = work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = kept(near_documents(rows, "_row").select("_row", "component_id")
+                  .join(rows.select("_row", "doc_id"), "_row"))
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
+    copies = groups.join(first.select("_first._row"), "_row", "left_anti").select("_row")
+    return without_members(rows, "_row", copies).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
