@@ -83,6 +83,20 @@ def test_secrets_are_found_once_and_replaced(spark, tmp_path):
     assert secret_spans("PASSWD:x=y") == []
 
 
+def test_private_keys_are_covered_whole():
+    # The keys are made up for the test.
+    lines = ["MIIEow" + "Ab3/" * 14 + "+9"] * 3 + ["Zz09+/Q="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F6071", ""]
+    keys = ["\n".join([begin, *lines, end]), "\n".join([begin, *headers, *lines, end]),
+            "\\n".join([begin, *lines, end]), "\n".join([begin, *lines]), "\\n".join([begin, *lines]),
+            "\r\n".join([begin, *headers, *lines]), begin]
+    for key in keys:
+        for after in ("", "\nThe text goes on here.", f"\nAnd one more:\n{keys[0]}"):
+            spans = [s[1:] for s in secret_spans(f"é {key}{after}") if s[0] == "private_key"]
+            assert spans[0] == (2, 2 + len(key)) and len(spans) == 1 + after.count(begin)
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 8))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import byte_slices, possible_members, read_table
 from tillroll.session import work_dir
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 MARK = "[secret]"
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key", "web_token", "url_login")
@@ -26,8 +26,14 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
                     r"([A-Za-z0-9+/_.=-]+)", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
-                         r"(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,40}PRIVATE KEY-----)?")
+# Between the pieces of a key: white space, quotes, and line breaks written as \n or \r.
+GAP = r"(?:\s|[\"',>|]|\\+[nrt])*+"
+# A key runs to its END line, or where that is missing over its headers and lines of base64.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----BEGIN ))*?-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{GAP}[A-Za-z][A-Za-z0-9-]{{1,40}}:\x20[^\r\n\\]*+)*(?:{GAP}[A-Za-z0-9+/=]{{24,}})+"
+    rf"(?:{GAP}[A-Za-z0-9+/=]{{1,23}}(?=\s*(?:[\r\n\"'\\]|\Z)))?)?")
 WEB_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")
 URL_LOGIN = re.compile(r"(?<=://)[^\s:/@]{1,100}:[^\s:/@]{3,100}(?=@)")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
