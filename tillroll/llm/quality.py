@@ -1,12 +1,15 @@
 """A quality classifier: perplexity under an n-gram model of trusted text.
 
 Texts become strings over 32 symbols (letters without case, digits, kinds of
-punctuation), in which a word that repeats the one before is a single symbol. Every task counts the four-symbol sequences of its trusted texts, Spark
+punctuation), in which a word that repeats the one before is a single symbol. Every task
+counts the four-symbol sequences of its trusted texts, Spark
 sums the counts in shards, and each language's counts give an interpolated
 model with modified Kneser-Ney smoothing. A model has 32 ** 4 probabilities
-whatever the corpus, so scoring looks them up in place. A document is
-rejected when its perplexity lies above a high quantile of its language's
-trusted documents.
+whatever the corpus, so scoring looks them up in place; it tells
+layouts and repeats, but not one letter beyond ASCII from another. The model of
+words and word pairs, which grows with the text, tells those. A document is
+rejected when a score lies above a high quantile of its language's trusted
+documents.
 """
 
 from __future__ import annotations
@@ -19,9 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.common import byte_slices, kept, possible_members, read_table
-from tillroll.llm.text_bytes import joined, word_hashes
+from tillroll.llm.text_bytes import joined, mixed, word_hashes
+from tillroll.llm.word_model import TOXIC, TRUSTED, WordModel, begin
+from tillroll.session import work_dir
 
 SYMBOLS = 32
 ORDER = 4
@@ -148,69 +154,115 @@ def fit_models(trusted: DataFrame, text: str = "text", lang: str = "lang") -> di
     return {r.lang: np.frombuffer(r.logs, np.float32) for r in models.collect()}
 
 
-def perplexities(docs: DataFrame, models: dict[str, np.ndarray], key: str = "doc_id",
-                 text: str = "text", lang: str = "lang") -> DataFrame:
-    """``key``, ``lang``, ``n_symbols`` and ``perplexity`` of every row.
+def scored(docs: DataFrame, models: dict[str, np.ndarray], words: WordModel) -> DataFrame:
+    """All scores of every row of ``docs`` (doc_id, text, lang, role).
 
-    A text in a language without a model is scored by the model for all text.
-    Without text, or without any model, perplexity is null.
+    ``perplexity`` is by the model of the text's language, ``pooled`` by the
+    model for all text, which also serves languages without a model. Without
+    text, or without any model, both are null.
     """
     names = sorted(models)
     tables = docs.sparkSession.sparkContext.broadcast(
         np.concatenate([models[n] for n in names]) if names else np.zeros(0, np.float32))
-    schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
-                           T.StructField("lang", T.StringType()),
-                           T.StructField("n_symbols", T.LongType()),
-                           T.StructField("perplexity", T.DoubleType())])
+    keep = [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang", T.StringType()),
+            T.StructField("n_symbols", T.LongType()), T.StructField("perplexity", T.DoubleType()),
+            T.StructField("pooled", T.DoubleType())]
+    shared = words.shared
+    sums = ["n_words", "n_pairs", "word_logs", "pair_logs", "worst"]
+    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in ("row", "gram", "times", "role")], *keep,
+                           *[T.StructField(c, T.DoubleType()) for c in sums]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {name: i for i, name in enumerate(names)}
+        types = to_arrow_schema(schema)
         for part in byte_slices(batches, "text"):
             codes, bounds = grams(part.column("text"))
             sizes = np.diff(bounds)
-            if names:
-                model = np.array([place.get(x, place[POOLED])
-                                  for x in part.column("lang").to_pylist()])
-                logs = tables.value[codes + np.repeat(model * SIZE, sizes)]
-                sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
-                mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1)
-            else:
-                mean = np.zeros(len(sizes))
             unknown = (sizes == 0) | (not names)
+
+            def perplexity(model: np.ndarray) -> pa.Array:
+                logs = tables.value[codes + np.repeat(model * SIZE, sizes)]
+                total = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
+                mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(sizes, 1)
+                return pa.array(np.exp(-mean), mask=unknown)
+
+            none = pa.nulls(len(sizes), pa.float64())
+            own = every = none
+            if names:
+                own = perplexity(np.array([place.get(x, place[POOLED]) for x in part.column("lang").to_pylist()]))
+                every = perplexity(np.full(len(sizes), place[POOLED]))
+            row, role = (part.column(c).to_numpy(zero_copy_only=False) for c in ("row", "role"))
+            begun, (gram, text, times) = begin(shared.value, part.column("text"), role)
+            # A text's own row joins nothing; its number spreads such rows over the tasks.
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), part.column("lang"), pa.array(sizes),
-                 pa.array(np.exp(-mean), mask=unknown)], names=schema.names)
+                [pa.array(row), pa.array(mixed(row.astype(np.uint64)).view(np.int64)),
+                 pa.array(np.zeros(len(row), np.int64)), pa.array(role), part.column("doc_id"),
+                 part.column("lang"), pa.array(sizes), own, every, *map(pa.array, begun)], schema=types)
+            more = {"row": row[text], "gram": gram, "times": times, "role": role[text]}
+            yield pa.RecordBatch.from_arrays([pa.array(more[f.name]) if f.name in more
+                                              else pa.nulls(len(gram), f.type) for f in types], schema=types)
+
+    rows = docs.select("doc_id", "lang", "role", F.monotonically_increasing_id().alias("row"),
+                       F.concat(F.lit(PAD), F.coalesce("text", F.lit(""))).alias("text"))
+    return words.finish(rows.mapInArrow(score, schema), [f.name for f in keep])
+
 
-    return (docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"),
-                        F.concat(F.lit(PAD), F.coalesce(F.col(text), F.lit(""))).alias("text"))
-            .mapInArrow(score, schema)
-            .select(F.col("key").alias(key), F.col("lang").alias(lang), "n_symbols", "perplexity"))
+def with_roles(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The labelled rows of ``docs`` that are trusted or toxic, and the rest, with a column ``role``.
+
+    Trusted documents are those labelled with quality 1 and not toxic.
+    """
+    toxic = F.coalesce("toxic", F.lit(0)) == 1
+    roles = (labels.where(toxic | (F.col("quality") == 1)).groupBy("doc_id")
+             .agg(F.min(F.when(toxic, TOXIC).otherwise(TRUSTED)).cast("long").alias("role")))
+    names = roles.select("doc_id")
+    some = possible_members(docs, "doc_id", names).join(roles, "doc_id", "left")
+    return (some.where("role is not null"),
+            possible_members(docs, "doc_id", names, others=True).withColumn("role", F.lit(0).cast("long"))
+            .unionByName(some.where("role is null").withColumn("role", F.lit(0).cast("long"))))
 
 
 def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` for every document.
 
-    Trusted documents are those labelled with quality 1 and not toxic. The
-    threshold is the given quantile of the perplexity of trusted documents of
-    the same language and a like length (short texts vary more), times a small
-    slack. Documents without text are rejected; those whose language and
-    length has no trusted document are kept. A null language is a language of
-    its own. ``docs`` needs doc_id, text and lang.
+    A document is kept when its perplexity and that of its words and word pairs
+    are all within their thresholds: the
+    given quantile among trusted documents of the same language and a like
+    length (short texts vary more), times a small slack. Documents
+    without text are rejected; those whose language and length has no trusted
+    document are kept. A null language is a language of its own. ``docs`` needs
+    doc_id, text and lang.
     """
-    trusted = (labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-               .select("doc_id").distinct())
-    columns = docs.select("doc_id", "text", "lang")
-    sample = possible_members(columns, "doc_id", trusted).join(trusted, "doc_id", "left_semi")
+    labelled, others = with_roles(docs.select("doc_id", "text", "lang"), labels)
+    path = work_dir(docs.sparkSession, "labelled")   # read three times
+    labelled.write.parquet(path)
+    labelled = docs.sparkSession.read.parquet(path)
+    models = fit_models(labelled.where(F.col("role") == TRUSTED))
+    scores = scored(labelled.unionByName(others), models, WordModel(labelled.select("text", "role")))
     band = sum([(F.col("n_symbols") >= n).cast("int") for n in LENGTH_BANDS], F.lit(0))
-    scores = kept(perplexities(columns, fit_models(sample)).withColumn("_band", band))
-    limits = (scores.join(trusted, "doc_id", "left_semi").groupBy("lang", "_band")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * SLACK).alias("threshold"))
-              .withColumnsRenamed({"lang": "_lang", "_band": "_of"}))
-    return (scores.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang"))
-                        & (F.col("_band") == F.col("_of")), "left")
-            .select("doc_id", "lang", "perplexity", "threshold",
-                    (F.col("perplexity").isNotNull() & (F.col("threshold").isNull()
-                     | (F.col("perplexity") <= F.col("threshold")))).alias("kept")))
+    lang = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
+    scores = kept(scores.withColumn("_groups", F.array(F.concat(band.cast("string"), lang), lang, F.lit(POOLED))))
+    measures = ["perplexity", "pooled", "words", "pairs", "toxicity"]
+    limits = (scores.where((F.col("role") == TRUSTED) & F.col("perplexity").isNotNull())
+              .select(F.posexplode("_groups").alias("_level", "_group"), *measures)
+              .groupBy("_level", "_group").agg(F.count("*").alias("_n"), F.struct(
+                  "_level", *[(F.percentile_approx(c, quantile, 10_000) * SLACK).alias(c) for c in measures]
+              ).alias("_limit")).where(F.col("_level") == 0))
+    limits = kept(limits)
+    for level in range(3):
+        own = limits.where(F.col("_level") == level).select(F.col("_group").alias(f"_g{level}"),
+                                                            F.col("_limit").alias(f"_limit{level}"))
+        scores = scores.join(F.broadcast(own), F.col("_groups")[level] == F.col(f"_g{level}"), "left")
+    scores = scores.withColumn("_limit", F.coalesce("_limit0", "_limit1", "_limit2"))
+    pooled = F.col("_limit._level") == 2
+    scores = (scores.withColumn("perplexity", F.when(pooled, F.col("pooled")).otherwise(F.col("perplexity")))
+              .withColumn("threshold", F.when(pooled, F.col("_limit.pooled")).otherwise(F.col("_limit.perplexity"))))
+    within = F.col("perplexity") <= F.col("threshold")
+    for name in ("words", "pairs"):
+        within &= F.coalesce(F.col(name) <= F.col(f"_limit.{name}"), F.lit(True))
+    has_text = F.col("n_symbols") > 0
+    return scores.select("doc_id", "lang", "perplexity", "threshold",
+                         (has_text & (F.col("_limit").isNull() | F.coalesce(within, F.lit(False)))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

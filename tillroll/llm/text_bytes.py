@@ -69,16 +69,17 @@ def _lower_case() -> np.ndarray:
     return table
 
 
-def word_hashes(data: np.ndarray,
-                bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, also: np.ndarray | None = None
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all words, their hashes when lower-cased in A-Z, and their texts' row numbers.
 
     A word is a run of bytes other than space, tab, line feed, vertical tab,
-    form feed and carriage return; it never crosses from one text to the next.
+    form feed and carriage return; it never crosses from one text to the next,
+    nor the places given in ``also``.
     """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-    cuts = bounds[1:-1]
+    cuts = bounds[1:-1] if also is None else np.concatenate([bounds[1:-1], also])
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     edge = inside[1:] != inside[:-1]
     starts = edge & inside[1:]
