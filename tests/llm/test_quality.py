@@ -44,3 +44,8 @@ def verdicts(spark):
 def test_garbled_letters_and_shuffled_words_are_rejected(verdicts):
     assert verdicts["clean"] and verdicts["clean_ru"]
     assert not verdicts["garbled"] and not verdicts["salad"]
+
+
+def test_junk_of_unlabelled_kinds_is_rejected(verdicts):
+    assert not verdicts["junk_xx"] and not verdicts["junk_null"] and not verdicts["long_junk"]
+    assert verdicts["clean_null"]

@@ -38,6 +38,7 @@ POOLED = "*"
 MAX_MODELS = 32
 TRUSTED_QUANTILE = 0.995
 SLACK = 1.1
+LEAST_TRUSTED = 200
 LENGTH_BANDS = (100, 400, 1600)
 
 
@@ -228,9 +229,11 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     A document is kept when its perplexity and that of its words and word pairs
     are all within their thresholds: the
     given quantile among trusted documents of the same language and a like
-    length (short texts vary more), times a small slack. Documents
-    without text are rejected; those whose language and length has no trusted
-    document are kept. A null language is a language of its own. ``docs`` needs
+    length (short texts vary more), times a small slack. With fewer than
+    LEAST_TRUSTED of those, all trusted documents of the language count, and
+    then those of all languages, with perplexities by the model for all text.
+    Documents without text are rejected; without any trusted document the
+    others are kept. A null language is a language of its own. ``docs`` needs
     doc_id, text and lang.
     """
     labelled, others = with_roles(docs.select("doc_id", "text", "lang"), labels)
@@ -247,7 +250,7 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
               .select(F.posexplode("_groups").alias("_level", "_group"), *measures)
               .groupBy("_level", "_group").agg(F.count("*").alias("_n"), F.struct(
                   "_level", *[(F.percentile_approx(c, quantile, 10_000) * SLACK).alias(c) for c in measures]
-              ).alias("_limit")).where(F.col("_level") == 0))
+              ).alias("_limit")).where((F.col("_n") >= LEAST_TRUSTED) | (F.col("_level") == 2)))
     limits = kept(limits)
     for level in range(3):
         own = limits.where(F.col("_level") == level).select(F.col("_group").alias(f"_g{level}"),
