@@ -49,3 +49,7 @@ def test_garbled_letters_and_shuffled_words_are_rejected(verdicts):
 def test_junk_of_unlabelled_kinds_is_rejected(verdicts):
     assert not verdicts["junk_xx"] and not verdicts["junk_null"] and not verdicts["long_junk"]
     assert verdicts["clean_null"]
+
+
+def test_one_toxic_word_is_enough(verdicts):
+    assert not verdicts["rude"] and verdicts["mild"]

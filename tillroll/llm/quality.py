@@ -226,8 +226,8 @@ def with_roles(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame
 def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` for every document.
 
-    A document is kept when its perplexity and that of its words and word pairs
-    are all within their thresholds: the
+    A document is kept when its perplexity, that of its words and word pairs,
+    and the toxicity of its worst word are all within their thresholds: the
     given quantile among trusted documents of the same language and a like
     length (short texts vary more), times a small slack. With fewer than
     LEAST_TRUSTED of those, all trusted documents of the language count, and
@@ -261,7 +261,7 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     scores = (scores.withColumn("perplexity", F.when(pooled, F.col("pooled")).otherwise(F.col("perplexity")))
               .withColumn("threshold", F.when(pooled, F.col("_limit.pooled")).otherwise(F.col("_limit.perplexity"))))
     within = F.col("perplexity") <= F.col("threshold")
-    for name in ("words", "pairs"):
+    for name in ("words", "pairs", "toxicity"):
         within &= F.coalesce(F.col(name) <= F.col(f"_limit.{name}"), F.lit(True))
     has_text = F.col("n_symbols") > 0
     return scores.select("doc_id", "lang", "perplexity", "threshold",
