@@ -26,14 +26,14 @@ from tillroll.llm.common import byte_slices, kept, read_table, tokenizer_path
 from tillroll.session import work_dir
 
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 LONGEST_KEPT = 200
 IDS = 1 << 16
 BLOCK_BITS = 12                      # 4096 documents share a block of bitmaps
 BLOCK_DOCS = 1 << BLOCK_BITS
 DENSE_FROM = BLOCK_DOCS // 16        # from here on, a bit for each document takes less than a list
 BITMAP_BYTES = BLOCK_DOCS // 8
-LINKS_AT_ONCE = 4_000_000
+LINKS_AT_ONCE = 2_000_000
 
 
 class Aligner:
@@ -150,11 +150,12 @@ def aligned_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id"
     return rows.mapInArrow(align, schema).withColumnRenamed("key", key)
 
 
-def _postings(pairs: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _postings(links: list[bytes], rows: list[int]) -> Iterator[pa.RecordBatch]:
     """Bitmaps of the documents that hold each pair, for each bit of its number of links there."""
-    numbers, place = np.unique(rows, return_inverse=True)
-    held, links = np.unique(pairs << 32 | place, return_counts=True)
-    pairs, rows = held >> 32, numbers[held & 0xFFFFFFFF]
+    held = np.frombuffer(b"".join(links), "<u4").astype(np.int64) << 32
+    held |= np.repeat(np.arange(len(rows)), [len(packed) // 4 for packed in links])
+    held, links = np.unique(held, return_counts=True)
+    pairs, rows = held >> 32, np.array(rows)[held & 0xFFFFFFFF]
     for plane in range(int(links.max(initial=0)).bit_length()):
         own = (links >> plane & 1).astype(bool)
         pair, block, docs = pairs[own], rows[own] >> BLOCK_BITS, (rows[own] % BLOCK_DOCS).astype("<u2")
@@ -193,17 +194,16 @@ def pair_postings(aligned: DataFrame, row: str, links: str = "links") -> DataFra
     ``n_docs`` (those in no lower plane, so that the sum counts each once).
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: list[np.ndarray] = []
-        rows: list[np.ndarray] = []
+        links: list[bytes] = []
+        rows: list[int] = []
         for part in byte_slices(batches, "links"):
-            packed = part.column("links").to_pylist()
-            pairs.append(np.frombuffer(b"".join(packed), "<u4").astype(np.int64))
-            rows.append(np.repeat(part.column("row").to_numpy(), [len(p) // 4 for p in packed]))
-            if sum(map(len, pairs)) >= LINKS_AT_ONCE:
-                yield from _postings(np.concatenate(pairs), np.concatenate(rows))
-                pairs, rows = [], []
-        if pairs:
-            yield from _postings(np.concatenate(pairs), np.concatenate(rows))
+            links += part.column("links").to_pylist()
+            rows += part.column("row").to_pylist()
+            if sum(map(len, links)) >= 4 * LINKS_AT_ONCE:
+                yield from _postings(links, rows)
+                links, rows = [], []
+        if rows:
+            yield from _postings(links, rows)
 
     return aligned.select(F.col(row).alias("row"), F.col(links).alias("links")).mapInArrow(
         collect, "block long, pair long, plane long, n_docs long, docs binary")
