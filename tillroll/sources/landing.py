@@ -1,23 +1,52 @@
-"""Listing of a landing directory as a table of files.
+"""Listing of a landing directory as a table of files, empty ones included.
 
-Spark's ``binaryFile`` source lists files with their path, length and
-modification time; the ``content`` column is never selected, so no file is
-read. ``Shop-*-*.csv`` can be given as the glob to list shop files only.
-Note that the source does not list zero-byte files.
+Spark's file sources know every file's path but read no zero-byte ones, so the
+``binaryFile`` source gives sizes and times of the others and its file index,
+which Spark fills in parallel, the paths of all. No file's content is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.feed import feed_manifest
+
+
+def _plain_path(encoded: str) -> Column:
+    """A path as the other sources write it: not URL-encoded, and local ones with a single slash."""
+    path = F.url_decode(F.replace(F.col(encoded), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
 
 def list_landing(spark: SparkSession, landing: str, glob: str = "*") -> DataFrame:
-    """One row per file under ``landing``: path, file_name, length, modified_at."""
+    """One row per file under ``landing``: path, file_name, length, modified_at.
+
+    ``length`` is 0 and ``modified_at`` null for zero-byte files. Names that begin
+    with ``_`` or ``.`` are hidden, as everywhere in Spark.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(landing))
-    return files.select("path", F.substring_index("path", "/", -1).alias("file_name"),
-                        "length", F.col("modificationTime").alias("modified_at"))
+    # Spark's planning holds these paths, and nothing else about the files, in any case.
+    paths = spark.createDataFrame(pa.table({"value": pa.array(files.inputFiles(), pa.string())}))
+    sizes = files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+    return (paths.select(_plain_path("value").alias("path")).join(sizes, "path", "left")
+            .select("path", F.substring_index("path", "/", -1).alias("file_name"),
+                    F.coalesce("length", F.lit(0)).alias("length"), "modified_at"))
+
+
+def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """The shop files really present under ``landing``, with the shop and hour of their names.
+
+    The columns of ``feed_manifest`` and ``is_empty``; ``path`` is below ``landing``.
+    """
+    listing = list_landing(spark, landing, "Shop-*-*.csv")
+    root = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    below = listing.select(F.col("path").substr(len(root) + 1, 1 << 30).alias("path"), (F.col("length") == 0).alias("is_empty"))
+    return feed_manifest(below, ordered=False).join(below, "path").select(
+        "path", "file_name", "is_empty", "shop", "hour_ts", "is_valid")
 
 
 def listing_as_arrivals(listing: DataFrame) -> DataFrame:

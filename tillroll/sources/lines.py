@@ -1,15 +1,19 @@
 """Order lines as they land: hourly CSV files, or the raw-line table.
 
-The landed CSVs are read with a declared six-column all-text schema (no type
-inference pass over the data) and the header of every file is checked against
-it, so files whose columns disagree fail the read instead of silently binding
-by position. The source file of each line comes from the scan's ``_metadata``
-column, which, unlike ``input_file_name()``, is deterministic and does not
-block filter pushdown.
+The landed CSVs follow the usual dialect: commas, line breaks and doubled quotes
+stand inside quotes. Tills write a small file for each hour, so files are read
+whole and each is taken apart by its own header. Spark's CSV source is not used,
+because it turns the line breaks inside cells into others. The source file of each
+line comes from the scan's ``_metadata`` column.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,52 +23,69 @@ RAW_COLUMNS = ["OrderID", "ProductID", "ProductName", "Amount", "Price", "Discou
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
 
+LONGEST_CELL = 1 << 30
+LONGEST_HEADER = 1 << 16
+
 # The raw-line table: every landed line, as text, with the path of its file.
 RAW_LINE_SCHEMA = T.StructType(
     [T.StructField("input_file", T.StringType(), False)] + list(RAW_SCHEMA.fields))
 
 
-def csv_reader_options(glob: str = "*.csv") -> dict:
-    """Options shared by the batch and the streaming CSV readers."""
-    return {
-        "header": "true",
-        "enforceSchema": "false",   # check each file's header against the schema
-        "mode": "PERMISSIVE",
-        "encoding": "UTF-8",
-        "pathGlobFilter": glob,
-    }
+def csv_rows(text: str) -> Iterator[list[str]]:
+    """The rows of a CSV file's text, header first, with every cell as written."""
+    csv.field_size_limit(LONGEST_CELL)
+    return csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
 
 
-def landed_header(spark: SparkSession, path: str, glob: str = "*.csv") -> list[str]:
-    """Column names of the landed files, from the first line of one file.
-
-    Only a header line is read (no type inference). Raises ValueError when one
-    of the six order-line columns is missing.
-    """
-    names = (spark.read.option("header", "true").option("pathGlobFilter", glob)
-             .option("inferSchema", "false").csv(path).columns)
-    missing = [c for c in RAW_COLUMNS if c not in names]
+def checked_header(header: list[str]) -> list[str]:
+    """The header itself; ValueError when one of the six order-line columns is missing."""
+    missing = [c for c in RAW_COLUMNS if c not in header]
     if missing:
-        raise ValueError(f"landed files lack the columns {missing}; header is {names}")
-    return names
+        raise ValueError(f"a landed file lacks the columns {missing}; its header is {header}")
+    return header
 
 
-def read_landed_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read every landed CSV under ``path`` as raw lines with their source file.
+def csv_lines(text: str, shared: list[str] | None = None) -> list[list[str | None]]:
+    """The order-line cells of one CSV file's text, taken by the names in its header.
 
-    Columns are taken by header name: the declared all-text schema follows the
-    files' header, so a layout every file shares (reordered or with extra
-    columns) reads correctly, while a file whose header differs fails the read.
+    Empty cells, and cells that a short line lacks, are null. Raises ValueError
+    when the header lacks one of the six columns or differs from the ``shared`` one.
     """
-    names = landed_header(spark, path, glob)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
-    df = spark.read.schema(schema).options(**csv_reader_options(glob)).csv(path)
-    return with_source_file(df)
+    rows = csv_rows(text)
+    header = next(rows, None)
+    if header is None:
+        return []
+    places = [checked_header(header).index(c) for c in RAW_COLUMNS]
+    if shared and header != shared:
+        raise ValueError(f"a landed file has the header {header}, another one {shared}")
+    return [[row[i] or None if i < len(row) else None for i in places] for row in rows if row]
+
+
+def parsed_files(files: DataFrame, shared: list[str] | None = None) -> DataFrame:
+    """Raw lines of whole CSV files (a text source's ``value``) with their source file."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
+                lines = csv_lines(text or "", shared)
+                cells = zip(*lines) if lines else [[] for _ in RAW_COLUMNS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(lines), pa.string()), *(pa.array(c, pa.string()) for c in cells)],
+                    names=RAW_LINE_SCHEMA.names)
+
+    return files.select(F.col("_metadata.file_path").alias("path"), "value").mapInArrow(parse, RAW_LINE_SCHEMA)
+
 
+def read_landed_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Read every landed CSV under ``path``, subfolders included, as raw lines with their source file.
 
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add ``input_file`` from the scan metadata, in raw-line column order."""
-    return df.select(F.col("_metadata.file_path").alias("input_file"), *RAW_COLUMNS)
+    Columns are taken by header name, so a layout that every file shares (reordered
+    or with extra columns) reads correctly, while a file whose header differs fails
+    the read. Empty cells are null, quoted or not. Files without lines, or without
+    any content, add nothing.
+    """
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+    start = files.where(F.length("value") > 0).select(F.substring("value", 1, LONGEST_HEADER)).first()
+    return parsed_files(files, checked_header(next(csv_rows(start[0]))) if start else None)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
