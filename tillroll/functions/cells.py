@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space of any kind, as Unicode has it: also non-breaking and other wide spaces.
+WHITE_SPACE = r"[\s\x0B\x1C-\x1F\x85\p{Z}]"
+
 # A decimal number as tills write it: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent, with white space around.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = (rf"^{WHITE_SPACE}*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                  rf"{WHITE_SPACE}*\z")
 
 # Exact decimal types used for money. Prices and discounts (a percentage) with up
 # to four decimals give Amount x Price x (100 - Discount) x 0.01 as an exact
@@ -31,13 +35,11 @@ def number_cell(cell) -> Column:
     """The cell's number as a double; null for empty or non-numeric text.
 
     The text must be a plain decimal number (sign, digits, fraction,
-    exponent), with any white space around it. Checking the shape first keeps out forms a cast would also
-    read but a till never means as numbers (``NaN``, ``Infinity``, a ``d`` or
-    ``f`` type suffix, hexadecimal), and measured no slower than
-    checking characters one by one.
+    exponent), with any white space around it. Taking out the number by its shape
+    leaves aside forms a cast would also read but a till never means as numbers
+    (``NaN``, ``Infinity``, a ``d`` or ``f`` type suffix, hexadecimal).
     """
-    c = _as_col(cell)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.regexp_extract(_as_col(cell), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def integer_cell(cell) -> Column:
@@ -45,19 +47,30 @@ def integer_cell(cell) -> Column:
     return number_cell(cell).try_cast("int")
 
 
-def exact_revenue(amount="Amount", price="Price", discount="Discount") -> Column:
-    """Net revenue of a line as an exact decimal.
-
-    Amount x Price x (100 - Discount) / 100, with Discount a percentage. Null
-    when any factor is null.
-    """
+def _revenue(amount, price, discount) -> tuple[Column, Column, Column]:
+    """Whether the exact types hold a line's factors, and its revenue in them and as a double."""
     units, full, off = _as_col(amount), _as_col(price), _as_col(discount)
     p, d = full.try_cast(PRICE_DECIMAL), off.try_cast(DISCOUNT_DECIMAL)
     exact = (units.cast("decimal(10,0)") * p * (F.lit(100).cast("decimal(3,0)") - d)
              * F.lit(0.01).cast("decimal(2,2)"))
     rough = units.cast("double") * full * (F.lit(100.0) - off) / 100
-    held = (p.cast("double") == full) & (d.cast("double") == off)
-    return F.when(held, exact.cast(REVENUE_DECIMAL)).otherwise(rough.try_cast(REVENUE_DECIMAL))
+    return (p.cast("double") == full) & (d.cast("double") == off), exact.cast(REVENUE_DECIMAL), rough
+
+
+def exact_revenue(amount="Amount", price="Price", discount="Discount") -> Column:
+    """Net revenue of a line as an exact decimal, for sums.
+
+    Amount x Price x (100 - Discount) / 100, with Discount a percentage. Null
+    when any factor is null.
+    """
+    held, exact, rough = _revenue(amount, price, discount)
+    return F.when(held, exact).otherwise(rough.try_cast(REVENUE_DECIMAL))
+
+
+def line_revenue(amount="Amount", price="Price", discount="Discount") -> Column:
+    """Net revenue of a line as a double, not rounded to the decimals that sums have."""
+    held, exact, rough = _revenue(amount, price, discount)
+    return F.when(held, exact.cast("double")).otherwise(rough)
 
 
 def exact_gross(amount="Amount", price="Price") -> Column:

@@ -15,7 +15,7 @@ from tillroll.functions.cells import _as_col
 from tillroll.functions.order_id import wall_clock_hour
 
 # Listing filter: the glob Shop-*-*.csv as a regular expression.
-SHOP_FILE_PATTERN = r"^Shop-.*-.*\.csv$"
+SHOP_FILE_PATTERN = r"(?s)^Shop-.*-.*\.csv\z"
 
 
 def base_name(path="input_file") -> Column:
@@ -47,8 +47,8 @@ def parse_shop_file_name(name: Column) -> dict[str, Column]:
     shop_txt = F.try_element_at(parts, F.lit(2))
     date_txt = F.try_element_at(parts, F.lit(3))
     hour_txt = F.try_element_at(parts, F.lit(4))
-    shop = F.when(shop_txt.rlike(r"^[0-9]+$"), shop_txt.try_cast("int"))
-    hour_ts = F.when(hour_txt.rlike(r"^[0-9]{1,2}$"), wall_clock_hour(date_txt, hour_txt))
+    shop = F.when(shop_txt.rlike(r"^[0-9]+\z"), shop_txt.try_cast("int"))
+    hour_ts = F.when(hour_txt.rlike(r"^[0-9]{1,2}\z"), wall_clock_hour(date_txt, hour_txt))
     valid = is_shop_file(name) & shop.isNotNull() & hour_ts.isNotNull()
     return {
         "shop": F.when(valid, shop),

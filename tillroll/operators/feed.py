@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.cells import exact_revenue
 from tillroll.functions.names import (base_name, is_shop_file, lag_hours,
                                       parse_shop_file_name)
 
@@ -30,7 +31,8 @@ def path_facts(deliveries: DataFrame) -> DataFrame:
         F.count("*").alias("n_arrivals"))
 
 
-def _parsed(df: DataFrame) -> DataFrame:
+def with_parsed_names(df: DataFrame) -> DataFrame:
+    """Rows whose ``path`` names a shop file, with the name and what it tells."""
     named = df.withColumn("file_name", base_name("path"))
     return named.where(is_shop_file(F.col("file_name"))).withColumns(
         parse_shop_file_name(F.col("file_name")))
@@ -38,7 +40,7 @@ def _parsed(df: DataFrame) -> DataFrame:
 
 def feed_manifest(deliveries: DataFrame, ordered: bool = True) -> DataFrame:
     """Distinct delivered shop files with parsed shop and hour, invalid names marked."""
-    manifest = _parsed(deliveries.select("path").distinct()).select(
+    manifest = with_parsed_names(deliveries.select("path").distinct()).select(
         "path", "file_name", "shop", "hour_ts", "is_valid")
     if ordered:
         manifest = manifest.orderBy(F.col("hour_ts").asc_nulls_last(),
@@ -48,7 +50,7 @@ def feed_manifest(deliveries: DataFrame, ordered: bool = True) -> DataFrame:
 
 def usable_files(deliveries: DataFrame) -> DataFrame:
     """Valid shop files whose latest delivery is not empty (header-only counts)."""
-    return (_parsed(path_facts(deliveries))
+    return (with_parsed_names(path_facts(deliveries))
             .where(F.col("is_valid") & (F.col("latest_length") > 0))
             .select("path", "file_name", "shop", "hour_ts", "latest_length",
                     "first_arrived_at"))
@@ -73,10 +75,10 @@ def feed_hourly_batches(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
         (F.col("_roster_seen") == expected).alias("is_complete"))
 
 
-def missing_shop_hours(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
-    """Every (roster shop, hour) of the feed's span with no usable file.
+def missing_runs(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
+    """Unbroken runs of hours of the feed's span with no usable file of a roster shop.
 
-    Built from the gaps between each shop's delivered hours (a window over one
+    Returns ``shop_id``, ``gap_start`` and ``gap_end``, both missing. Built from the gaps between each shop's delivered hours (a window over one
     row per delivered shop-hour), so the work is proportional to the hours
     delivered plus the hours missing, never to a full shop x hour grid.
     """
@@ -103,15 +105,47 @@ def missing_shop_hours(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
                           roster._roster_id == F.col("shop_id"), "left_anti")
               .select(F.col("_roster_id").alias("shop_id"), start.alias("gap_start"),
                       end.alias("gap_end")))
-    all_gaps = inner_gaps.unionByName(tails).unionByName(silent).where(
-        F.col("gap_start") <= F.col("gap_end"))
-    hours = F.explode(F.sequence("gap_start", "gap_end", one_hour))
-    return all_gaps.select(F.col("shop_id").cast("long").alias("shop_id"), hours.alias("hour_ts"))
+    all_gaps = inner_gaps.unionByName(tails).unionByName(silent)
+    return (all_gaps.where(F.col("gap_start") <= F.col("gap_end"))
+            .withColumn("shop_id", F.col("shop_id").cast("long")))
+
+
+def _hours():
+    return F.explode(F.sequence("gap_start", "gap_end", F.expr("INTERVAL 1 HOUR")))
+
+
+def missing_shop_hours(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every (roster shop, hour) of the feed's span with no usable file."""
+    return missing_runs(deliveries, shops).select("shop_id", _hours().alias("hour_ts"))
+
+
+def shop_outages(deliveries: DataFrame, shops: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each unbroken run of missing hours of a shop, with the revenue to expect from it.
+
+    A missing hour is worth what the shop's files for that hour of day hold, divided
+    by the number of dates on which it delivered anything: quiet hours lower it, days
+    without files do not. A shop that never delivered is expected to sell nothing.
+    """
+    files = usable_files(deliveries).select(F.col("path").alias("input_file"), "shop", "hour_ts")
+    per_file = lines.groupBy("input_file").agg(F.sum(exact_revenue()).alias("_rev"))
+    usual = (files.join(per_file, "input_file").groupBy("shop", F.hour("hour_ts").alias("_hour"))
+             .agg(F.sum("_rev").alias("_rev")))
+    dates = files.groupBy("shop").agg(F.count_distinct(F.to_date("hour_ts")).alias("_dates"))
+    missing = (missing_runs(deliveries, shops).withColumn("_ts", _hours())
+               .withColumn("_hour", F.hour("_ts")).withColumnRenamed("shop_id", "shop"))
+    runs = (missing.join(usual, ["shop", "_hour"], "left").groupBy("shop", "gap_start", "gap_end")
+            .agg(F.count("*").alias("n_hours"), F.sum("_rev").alias("_rev")).join(dates, "shop", "left"))
+    expected = F.col("_rev").cast("double") / F.col("_dates")
+    return runs.select(F.col("shop").alias("shop_id"), F.col("gap_start").alias("first_hour"),
+                       F.col("gap_end").alias("last_hour"), "n_hours",
+                       F.coalesce(expected, F.lit(0.0)).alias("expected_revenue"))
+
+
 
 
 def delivery_lag_by_shop_month(deliveries: DataFrame) -> DataFrame:
     """Mean and worst lag of each shop's files per month, and how many were late."""
-    first = _parsed(path_facts(deliveries)).where("is_valid")
+    first = with_parsed_names(path_facts(deliveries)).where("is_valid")
     lag = lag_hours(F.col("first_arrived_at"), F.col("hour_ts"))
     return (first.withColumn("_lag", lag)
             .groupBy("shop", F.date_format("hour_ts", "yyyyMM").alias("month"))
@@ -138,7 +172,7 @@ def late_deliveries(deliveries: DataFrame, late_after_hours: float = LATE_AFTER_
 
     Row-local (no aggregation), so the same function serves batch and stream.
     """
-    parsed = _parsed(deliveries).where("is_valid")
+    parsed = with_parsed_names(deliveries).where("is_valid")
     return (parsed.withColumn("lag_hours", lag_hours(F.col("arrived_at"), F.col("hour_ts")))
             .where(F.col("lag_hours") > late_after_hours)
             .select("delivery_id", "path", "shop", "hour_ts", "arrived_at", "lag_hours"))

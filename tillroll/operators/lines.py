@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import exact_revenue, integer_cell, number_cell
+from tillroll.functions.cells import integer_cell, line_revenue, number_cell
 from tillroll.functions.names import shop_id_from_name
 from tillroll.functions.order_id import with_decoded
 
@@ -45,7 +45,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
         F.substring("OrderID", 1, 4).alias("order_year"),
         "input_file",
         shop_id_from_name("input_file").alias("ShopID"),
-        exact_revenue().cast("double").alias("Revenue"),
+        line_revenue().alias("Revenue"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import (REVENUE_SUM_DECIMAL, exact_gross, exact_revenue,
+from tillroll.functions.cells import (PRICE_DECIMAL, REVENUE_SUM_DECIMAL, exact_gross, exact_revenue,
                                       sum_exact)
 from tillroll.operators.lines import with_order_day, with_order_time
 from tillroll.operators.ranking import top_n
@@ -155,7 +155,7 @@ def month_over_month_shop_growth(lines: DataFrame) -> DataFrame:
     The previous month is found by an equi-join on (shop, month - 1), so a
     missing month is never bridged.
     """
-    real_month = F.col("order_ym").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$")
+    real_month = F.col("order_ym").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
     # Tied to an aggregate column so the check runs per shop-month, not per line.
     monthly = (shop_revenue_by_month(lines)
                .where(F.when(F.col("n_lines") > 0, real_month).otherwise(False))
@@ -203,16 +203,19 @@ def unit_price_stats_by_product_month(lines: DataFrame) -> DataFrame:
     """Lowest, highest and plain mean unit price of each product id per month.
 
     Lines without a price are skipped by the aggregates themselves (and groups
-    with no priced line dropped), not by a filter pushed below the parsing.
+    with no priced line dropped), not by a filter pushed below the parsing. Prices
+    are summed exactly; those that the exact type cannot hold are added as doubles.
     """
-    from tillroll.functions.cells import PRICE_DECIMAL
+    exact = F.col("Price").try_cast(PRICE_DECIMAL)
+    held = exact.cast("double") == F.col("Price")
     agg = (lines.groupBy("order_ym", "ProductID")
            .agg(F.min("Price").alias("min_price"), F.max("Price").alias("max_price"),
-                F.sum(F.col("Price").try_cast(PRICE_DECIMAL)).alias("_sum"),
+                F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0)).alias("_exact"),
+                F.coalesce(F.sum(F.when(held, None).otherwise(F.col("Price"))), F.lit(0.0)).alias("_rough"),
                 F.count("Price").alias("n_lines")))
     return agg.where(F.col("n_lines") > 0).select(
         "order_ym", "ProductID", "min_price", "max_price",
-        (F.col("_sum").cast("double") / F.col("n_lines")).alias("avg_price"), "n_lines")
+        ((F.col("_exact") + F.col("_rough")) / F.col("n_lines")).alias("avg_price"), "n_lines")
 
 
 def revenue_by_city_month(lines: DataFrame, shops: DataFrame) -> DataFrame:

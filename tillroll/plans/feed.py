@@ -26,6 +26,12 @@ def missing_shop_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    common.shops(spark, tables_dir))
 
 
+def shop_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of missing shop-hours and the revenue to expect from each."""
+    return feed.shop_outages(common.deliveries(spark, tables_dir), common.shops(spark, tables_dir),
+                             common.lines(spark, tables_dir))
+
+
 def delivery_lag_by_shop_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each shop's files arrive, per month."""
     return feed.delivery_lag_by_shop_month(common.deliveries(spark, tables_dir))
@@ -140,3 +146,14 @@ SELECT path, length, n_lines,
        CASE WHEN dpath IS NULL THEN 'undelivered' WHEN length = 0 THEN 'empty'
             WHEN n_lines = 0 AND length = 53 THEN 'header_only' WHEN n_lines = 0 THEN 'no_lines'
             ELSE 'loaded' END AS status FROM j"""
+
+SHOP_OUTAGES_SQL = f"""WITH {common.ENRICHED_LINES_CTE}, {_USABLE},
+missing AS ({MISSING_SHOP_HOURS_SQL}),
+usual AS (SELECT u.shop, hour(u.hour_ts) AS h, sum(l.RevenueExact) AS r
+          FROM usable u JOIN lines l ON l.input_file = u.path GROUP BY ALL),
+dates AS (SELECT shop, count(DISTINCT hour_ts::DATE) AS n FROM usable GROUP BY shop),
+runs AS (SELECT *, hour_ts - to_hours(row_number() OVER (PARTITION BY shop_id ORDER BY hour_ts)) AS run FROM missing)
+SELECT shop_id, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour, count(*) AS n_hours,
+       coalesce(sum(r)::DOUBLE / any_value(n), 0) AS expected_revenue
+FROM runs LEFT JOIN usual ON shop_id = shop AND hour(hour_ts) = h LEFT JOIN dates d ON shop_id = d.shop
+GROUP BY shop_id, run"""
