@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.common import byte_slices
 from tillroll.llm.text_bytes import BASE, joined, mixed, shingle_hashes
 
 SAMPLES = 128
 TERMS_AT_ONCE = 1024
-TEXTS_AT_ONCE = 512
 
 
 @lru_cache(maxsize=1)
@@ -92,9 +92,8 @@ def fingerprint(text: pd.Series) -> pd.Series:
     Equal texts have equal fingerprints. A null text, or one without words, has
     the empty fingerprint.
     """
-    texts = text.fillna("")
-    found = [one for start in range(0, len(texts), TEXTS_AT_ONCE)
-             for one in text_fingerprints(pa.array(texts[start:start + TEXTS_AT_ONCE], pa.string()))]
+    texts = pa.RecordBatch.from_arrays([pa.array(text.fillna(""), pa.string())], names=["text"])
+    found = [one for part in byte_slices([texts], "text") for one in text_fingerprints(part.column("text"))]
     return pd.Series(found, dtype=object)
 
 
