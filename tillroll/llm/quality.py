@@ -7,7 +7,7 @@ sums the counts in shards, and each language's counts give an interpolated
 model with modified Kneser-Ney smoothing. A model has 32 ** 4 probabilities
 whatever the corpus, so scoring looks them up in place; it tells
 layouts and repeats, but not one letter beyond ASCII from another. The model of
-words and word pairs, which grows with the text, tells those. A document is
+word pieces, which grows with the text, tells those. A document is
 rejected when a score lies above a high quantile of its language's trusted
 documents.
 """
@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.llm.common import byte_slices, kept, possible_members, read_table
-from tillroll.llm.text_bytes import joined, mixed, word_hashes
-from tillroll.llm.word_model import TOXIC, TRUSTED, WordModel, begin
+from tillroll.llm.text_bytes import joined, word_hashes
+from tillroll.llm.word_model import (TOXIC, TRUSTED, PieceModel, ToxicWords, discounts, head_scores, rest_scores,
+                                     suspects)
 from tillroll.session import work_dir
 
 SYMBOLS = 32
@@ -119,10 +120,7 @@ def smoothed(counts: np.ndarray) -> np.ndarray:
     for order, own in enumerate(raw, 1):
         if order < len(raw):
             own = (raw[order] > 0).sum(axis=0)   # in how many contexts the sequence occurs
-        n = [max((own == k).sum(), 1) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discounts = [np.clip(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1, k + 0.9) for k in range(3)]
-        taken = np.array([0, *discounts])[np.minimum(own, 3)]
+        taken = discounts([(own == k).sum() for k in range(1, 5)])[np.minimum(own, 3)]
         total = own.sum(axis=-1, keepdims=True)
         spare = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
         lower = (own - taken) / np.maximum(total, 1) + spare * lower
@@ -155,57 +153,74 @@ def fit_models(trusted: DataFrame, text: str = "text", lang: str = "lang") -> di
     return {r.lang: np.frombuffer(r.logs, np.float32) for r in models.collect()}
 
 
-def scored(docs: DataFrame, models: dict[str, np.ndarray], words: WordModel) -> DataFrame:
+def scored(docs: DataFrame, models: dict[str, np.ndarray], pieces: PieceModel, toxic: ToxicWords) -> DataFrame:
     """All scores of every row of ``docs`` (doc_id, text, lang, role).
 
     ``perplexity`` is by the model of the text's language, ``pooled`` by the
-    model for all text, which also serves languages without a model. Without
-    text, or without any model, both are null.
+    model for all text, which also serves languages without a model; ``pieces``
+    is the perplexity of its word pieces and ``toxicity`` that of its worst word.
+    Without text, or without any model, the first three are null.
     """
+    spark = docs.sparkSession
     names = sorted(models)
-    tables = docs.sparkSession.sparkContext.broadcast(
-        np.concatenate([models[n] for n in names]) if names else np.zeros(0, np.float32))
-    keep = [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang", T.StringType()),
-            T.StructField("n_symbols", T.LongType()), T.StructField("perplexity", T.DoubleType()),
-            T.StructField("pooled", T.DoubleType())]
-    shared = words.shared
-    sums = ["n_words", "n_pairs", "word_logs", "pair_logs", "worst"]
-    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in ("row", "gram", "times", "role")], *keep,
-                           *[T.StructField(c, T.DoubleType()) for c in sums]])
+    tables = spark.sparkContext.broadcast(
+        (np.concatenate([models[n] for n in names]) if names else np.zeros(0, np.float32),
+         pieces.tables(), toxic.seen))
+    schema = T.StructType([
+        T.StructField("row", T.LongType()), T.StructField("role", T.LongType()),
+        T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang", T.StringType()),
+        *[T.StructField(c, T.LongType()) for c in ("n_symbols", "n_pieces")],
+        *[T.StructField(c, T.DoubleType()) for c in ("perplexity", "pooled", "head_logs")],
+        *[T.StructField(c, T.LongType()) for c in ("piece", "before", "times", "word")]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {name: i for i, name in enumerate(names)}
         types = to_arrow_schema(schema)
+        logs_of, piece_model, seen = tables.value
+
+        def batch(**columns) -> pa.RecordBatch:
+            size = len(columns["row"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(columns[f.name], f.type) if isinstance(columns.get(f.name), np.ndarray)
+                 else columns.get(f.name, pa.nulls(size, f.type)) for f in types], schema=types)
+
         for part in byte_slices(batches, "text"):
             codes, bounds = grams(part.column("text"))
             sizes = np.diff(bounds)
             unknown = (sizes == 0) | (not names)
 
             def perplexity(model: np.ndarray) -> pa.Array:
-                logs = tables.value[codes + np.repeat(model * SIZE, sizes)]
+                logs = logs_of[codes + np.repeat(model * SIZE, sizes)]
                 total = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
                 mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(sizes, 1)
                 return pa.array(np.exp(-mean), mask=unknown)
 
-            none = pa.nulls(len(sizes), pa.float64())
-            own = every = none
+            own = every = pa.nulls(len(sizes), pa.float64())
             if names:
                 own = perplexity(np.array([place.get(x, place[POOLED]) for x in part.column("lang").to_pylist()]))
                 every = perplexity(np.full(len(sizes), place[POOLED]))
             row, role = (part.column(c).to_numpy(zero_copy_only=False) for c in ("row", "role"))
-            begun, (gram, text, times) = begin(shared.value, part.column("text"), role)
-            # A text's own row joins nothing; its number spreads such rows over the tasks.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(mixed(row.astype(np.uint64)).view(np.int64)),
-                 pa.array(np.zeros(len(row), np.int64)), pa.array(role), part.column("doc_id"),
-                 part.column("lang"), pa.array(sizes), own, every, *map(pa.array, begun)], schema=types)
-            more = {"row": row[text], "gram": gram, "times": times, "role": role[text]}
-            yield pa.RecordBatch.from_arrays([pa.array(more[f.name]) if f.name in more
-                                              else pa.nulls(len(gram), f.type) for f in types], schema=types)
-
-    rows = docs.select("doc_id", "lang", "role", F.monotonically_increasing_id().alias("row"),
-                       F.concat(F.lit(PAD), F.coalesce("text", F.lit(""))).alias("text"))
-    return words.finish(rows.mapInArrow(score, schema), [f.name for f in keep])
+            n_pieces, logs, (text, piece, before, times) = head_scores(piece_model, part.column("text"), role)
+            yield batch(row=row, role=role, doc_id=part.column("doc_id"), lang=part.column("lang"),
+                        n_symbols=sizes, n_pieces=n_pieces.astype(np.int64), perplexity=own, pooled=every,
+                        head_logs=logs)
+            yield batch(row=row[text], role=role[text], piece=piece, before=before, times=times)
+            text, word = suspects(seen, part.column("text"))
+            yield batch(row=row[text], role=role[text], word=word)
+
+    path = work_dir(spark, "scores")
+    (docs.select("doc_id", "lang", "role", F.monotonically_increasing_id().alias("row"),
+                 F.concat(F.lit(PAD), F.coalesce("text", F.lit(""))).alias("text"))
+     .mapInArrow(score, schema).write.parquet(path))
+    rows = spark.read.schema(schema).parquet(path)
+    rest = rest_scores(pieces, rows.where("piece is not null").select("row", "role", "piece", "before", "times"))
+    worst = toxic.worst(rows.where("word is not null").select("row", "role", "word"))
+    logs = F.col("head_logs") + F.coalesce("rest_logs", F.lit(0.0))
+    return (rows.where("n_symbols is not null").join(rest, "row", "left").join(worst, "row", "left")
+            .select("doc_id", "lang", "role", "n_symbols", "perplexity", "pooled",
+                    F.when((F.col("n_pieces") > 0) & F.col("perplexity").isNotNull(),
+                           F.exp(-logs / F.col("n_pieces"))).alias("pieces"),
+                    F.coalesce("toxicity", F.lit(0.0)).alias("toxicity")))
 
 
 def with_roles(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -226,8 +241,8 @@ def with_roles(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame
 def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` for every document.
 
-    A document is kept when its perplexity, that of its words and word pairs,
-    and the toxicity of its worst word are all within their thresholds: the
+    A document is kept when its perplexity, that of its word pieces, and the
+    toxicity of its worst word are all within their thresholds: the
     given quantile among trusted documents of the same language and a like
     length (short texts vary more), times a small slack. With fewer than
     LEAST_TRUSTED of those, all trusted documents of the language count, and
@@ -240,12 +255,12 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     path = work_dir(docs.sparkSession, "labelled")   # read three times
     labelled.write.parquet(path)
     labelled = docs.sparkSession.read.parquet(path)
-    models = fit_models(labelled.where(F.col("role") == TRUSTED))
-    scores = scored(labelled.unionByName(others), models, WordModel(labelled.select("text", "role")))
+    trusted = labelled.where(F.col("role") == TRUSTED)
+    scores = scored(labelled.unionByName(others), fit_models(trusted), PieceModel(trusted), ToxicWords(labelled))
     band = sum([(F.col("n_symbols") >= n).cast("int") for n in LENGTH_BANDS], F.lit(0))
     lang = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
     scores = kept(scores.withColumn("_groups", F.array(F.concat(band.cast("string"), lang), lang, F.lit(POOLED))))
-    measures = ["perplexity", "pooled", "words", "pairs", "toxicity"]
+    measures = ["perplexity", "pooled", "pieces", "toxicity"]
     limits = (scores.where((F.col("role") == TRUSTED) & F.col("perplexity").isNotNull())
               .select(F.posexplode("_groups").alias("_level", "_group"), *measures)
               .groupBy("_level", "_group").agg(F.count("*").alias("_n"), F.struct(
@@ -261,7 +276,7 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     scores = (scores.withColumn("perplexity", F.when(pooled, F.col("pooled")).otherwise(F.col("perplexity")))
               .withColumn("threshold", F.when(pooled, F.col("_limit.pooled")).otherwise(F.col("_limit.perplexity"))))
     within = F.col("perplexity") <= F.col("threshold")
-    for name in ("words", "pairs", "toxicity"):
+    for name in ("pieces", "toxicity"):
         within &= F.coalesce(F.col(name) <= F.col(f"_limit.{name}"), F.lit(True))
     has_text = F.col("n_symbols") > 0
     return scores.select("doc_id", "lang", "perplexity", "threshold",

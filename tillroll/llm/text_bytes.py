@@ -63,7 +63,7 @@ class RollingHash:
 
 
 @lru_cache(maxsize=1)
-def _lower_case() -> np.ndarray:
+def lower_case() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     return table
@@ -87,7 +87,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, also: np.ndarray | None =
     both = cuts[inside[cuts] & inside[cuts + 1]]
     starts[both] = ends[both] = True
     start, end = np.nonzero(starts)[0], np.nonzero(ends)[0]
-    hashes = RollingHash(_lower_case()[data]).of(start, end)
+    hashes = RollingHash(lower_case()[data]).of(start, end)
     return start, hashes, np.searchsorted(bounds, start, "right") - 1
 
 
