@@ -156,13 +156,13 @@ class PieceModel:
         self.contexts = lower.n or 1
         self.unseen = (np.dot(self.lower_taken[1:], [lower.n1, lower.n2, lower["all"] - lower.n1 - lower.n2])
                        / self.contexts if lower.n else 1) / (lower["all"] + 1)
-        head = self.table.orderBy(F.desc("total"), "piece").limit(HEAD)
-        names = head.select("piece", "total", "contexts").toPandas().sort_values("piece")
-        self.head, self.head_contexts = names.piece.to_numpy(np.int64), names.contexts.to_numpy(np.int64)
-        self.least = int(names.total.min()) if len(names) == HEAD else 0
-        found = head.select("piece", F.explode("after").alias("before", "n")).toPandas()
-        self.head_counts = np.zeros((len(names), CLASSES), np.int64)
-        self.head_counts[np.searchsorted(self.head, found.piece), found.before] = found.n
+        counts = F.transform(F.sequence(F.lit(0), F.lit(CLASSES - 1)),
+                             lambda k: F.coalesce(F.try_element_at("after", k), F.lit(0)))
+        head = (self.table.orderBy(F.desc("total"), "piece").limit(HEAD)
+                .select("piece", "total", "contexts", counts.alias("counts")).toArrow().sort_by("piece"))
+        self.head, self.head_contexts = (head.column(c).to_numpy() for c in ("piece", "contexts"))
+        self.head_counts = head.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
+        self.least = int(head.column("total").to_numpy().min()) if head.num_rows == HEAD else 0
 
     def tables(self) -> dict:
         """What tasks need to score pieces: at most 17 MB, whatever the corpus."""
