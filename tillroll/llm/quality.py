@@ -224,18 +224,17 @@ def scored(docs: DataFrame, models: dict[str, np.ndarray], pieces: PieceModel, t
 
 
 def with_roles(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows of ``docs`` that are trusted or toxic, and the rest, with a column ``role``.
+    """The rows of ``docs`` that may be labelled, and the rest, with a column ``role``.
 
-    Trusted documents are those labelled with quality 1 and not toxic.
+    Trusted documents are those labelled with quality 1 and not toxic. The role
+    of all that are neither trusted nor toxic is 0.
     """
     toxic = F.coalesce("toxic", F.lit(0)) == 1
     roles = (labels.where(toxic | (F.col("quality") == 1)).groupBy("doc_id")
              .agg(F.min(F.when(toxic, TOXIC).otherwise(TRUSTED)).cast("long").alias("role")))
     names = roles.select("doc_id")
-    some = possible_members(docs, "doc_id", names).join(roles, "doc_id", "left")
-    return (some.where("role is not null"),
-            possible_members(docs, "doc_id", names, others=True).withColumn("role", F.lit(0).cast("long"))
-            .unionByName(some.where("role is null").withColumn("role", F.lit(0).cast("long"))))
+    return (possible_members(docs, "doc_id", names).join(roles, "doc_id", "left").fillna(0, ["role"]),
+            possible_members(docs, "doc_id", names, others=True).withColumn("role", F.lit(0).cast("long")))
 
 
 def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
@@ -251,12 +250,13 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     others are kept. A null language is a language of its own. ``docs`` needs
     doc_id, text and lang.
     """
-    labelled, others = with_roles(docs.select("doc_id", "text", "lang"), labels)
-    path = work_dir(docs.sparkSession, "labelled")   # read three times
-    labelled.write.parquet(path)
-    labelled = docs.sparkSession.read.parquet(path)
+    some, others = with_roles(docs.select("doc_id", "text", "lang"), labels)
+    path = work_dir(docs.sparkSession, "labelled")   # read by every count and for the scores
+    some.write.parquet(path)
+    some = docs.sparkSession.read.parquet(path)
+    labelled = some.where(F.col("role") != 0)
     trusted = labelled.where(F.col("role") == TRUSTED)
-    scores = scored(labelled.unionByName(others), fit_models(trusted), PieceModel(trusted), ToxicWords(labelled))
+    scores = scored(some.unionByName(others), fit_models(trusted), PieceModel(trusted), ToxicWords(labelled))
     band = sum([(F.col("n_symbols") >= n).cast("int") for n in LENGTH_BANDS], F.lit(0))
     lang = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
     scores = kept(scores.withColumn("_groups", F.array(F.concat(band.cast("string"), lang), lang, F.lit(POOLED))))
