@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.quality import rated
+from tillroll.llm.word_model import PieceModel, piece_logs
 
 # Invented sentences, also the ones that are deliberately garbled or rude.
 PARTS = {"en": (["the old man", "a small dog", "our good friend", "the young girl"],
@@ -53,3 +55,24 @@ def test_junk_of_unlabelled_kinds_is_rejected(verdicts):
 
 def test_one_toxic_word_is_enough(verdicts):
     assert not verdicts["rude"] and verdicts["mild"]
+
+
+def test_probabilities_of_pieces_add_up_to_one(spark):
+    pick = random.Random(5)
+    texts = spark.createDataFrame([(text(lang, pick),) for lang in PARTS for _ in range(20)] + [(None,), ("",)],
+                                  "text string")
+    model = PieceModel(texts)
+    seen = len(model.head)
+    for before in (0, *model.head_counts.sum(axis=0).argsort()[-3:]):
+        logs = piece_logs(model.tables(), np.append(model.head_counts[:, before], 0),
+                          np.append(model.head_contexts, 0), np.full(seen + 1, before))
+        assert np.exp(logs).sum() == pytest.approx(1)
+
+
+def test_odd_rows_and_empty_tables(spark):
+    labels = spark.createDataFrame([("a", 1, 0), ("a", 1, 0), (None, 1, 0)], "doc_id string, quality int, toxic int")
+    docs = spark.createDataFrame([("a", "a plain text", "en"), ("a", "a plain text", "en"), ("b", None, "en"),
+                                  (None, "", None)], "doc_id string, text string, lang string")
+    assert sorted((r.doc_id or "", r.kept) for r in rated(docs, labels).collect()) == [
+        ("", False), ("a", True), ("a", True), ("b", False)]
+    assert rated(docs.where("false"), labels.where("false")).count() == 0
