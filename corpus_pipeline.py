@@ -6,7 +6,7 @@ same columns; the last returns the sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import kept, read_table, tokenizer_path, without_members
@@ -25,6 +25,17 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+def _without_half_characters(text: Column) -> Column:
+    """Drop bytes that are no whole character, but keep each "�" that the text itself holds."""
+    marks = [("\0", "\0a"), ("�", "\0b")]
+    for mark, escaped in marks:
+        text = F.replace(text, F.lit(mark), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
+    for mark, escaped in reversed(marks):
+        text = F.replace(text, F.lit(escaped), F.lit(mark))
+    return text
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read unlike the trusted ones of their language."""
     verdicts = rated(docs, read_table(spark, tables_dir, "labels"))
@@ -51,7 +62,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that occurs elsewhere; half-cut characters go too."""
     cut = without_repeats(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))
+    rest = _without_half_characters(F.col("kept_bytes").cast("string"))
     return _with_text(cut.withColumn("text", F.when(F.col("n_removed") > 0, rest)
                                      .otherwise(F.col("text"))), docs.columns)
 
