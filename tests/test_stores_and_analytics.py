@@ -61,6 +61,16 @@ def test_file_keyed_store_replaces_files_idempotently(spark, tmp_path):
     assert rows_of(store.read().collect()) == rows_of(expected.collect())
 
 
+def test_replacing_a_file_by_nothing_writes_only_its_own_partition(spark, tmp_path):
+    store = FileKeyedStore(spark, str(tmp_path / "store"), buckets=4)
+    store.load(raw(spark, LINES))
+    before = set(tmp_path.rglob("*.parquet"))
+    paths = spark.createDataFrame([("/l/Shop-3-20201231-23.csv",)], "input_file string")
+    store.replace_files(raw(spark, []), paths)
+    assert rows_of(store.read().collect()) == rows_of(enrich_lines(raw(spark, LINES[:5])).collect())
+    assert before <= set(tmp_path.rglob("*.parquet"))   # lines of other files were left alone
+
+
 def test_jdbc_result_store_round_trip(spark, tmp_path):
     store = ResultStore.jdbc(f"jdbc:derby:memory:served{random.randint(0, 10**9)};create=true",
                              {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

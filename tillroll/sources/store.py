@@ -8,17 +8,17 @@ Two layouts:
 * ``FileKeyedStore`` -- partitioned by a key derived from each line's source
   file (the month in the file's name plus a hash bucket of its path; choose
   ``buckets`` so a partition holds a few GB), so re-delivered files can be
-  replaced: only the partitions holding those files are rewritten, with
-  dynamic partition overwrite, and a rerun produces the same content.
+  replaced: only the partitions holding those files are written anew, as their
+  next version, and a rerun produces the same content.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.lines import ENRICHED_COLUMNS, enrich_lines
-from tillroll.session import shared_dir
 
 
 def write_lines_table(lines: DataFrame, path: str) -> None:
@@ -35,6 +35,14 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 # share of the data is written as many files rather than one huge one.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Into how many shares, by source file, a partition's lines are dealt before a write.
+PART_SHARES = 16
+
+
+def spread(lines: DataFrame, partition: str, shares: int) -> DataFrame:
+    """Lines dealt over tasks by the partition they belong to and a share of its files."""
+    return lines.repartition(partition, F.pmod(F.xxhash64("input_file", F.lit("share")), F.lit(shares)))
+
 
 def write_catalog_table(lines: DataFrame, name: str, path: str) -> None:
     """Store enriched lines as an external catalog table partitioned by year and month.
@@ -78,47 +86,54 @@ class FileKeyedStore:
         return F.concat(F.when(day == "", "none").otherwise(day), F.lit("-"),
                         bucket.cast("string"))
 
-    def _write(self, lines: DataFrame, dynamic: bool) -> None:
+    def _write(self, lines: DataFrame, version: int, parts: DataFrame | None) -> None:
+        """Write a version of ``parts`` (null: of the whole store), then make it the current one."""
         keyed = lines.select(*ENRICHED_COLUMNS).withColumn(self.PART, self._part())
-        writer = (keyed.write.mode("overwrite").partitionBy(self.PART)
-                  .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        if parts is None:
+            keyed = spread(keyed, self.PART, PART_SHARES)
+        mode = "overwrite" if parts is None else "append"
+        (keyed.withColumn("version", F.lit(version)).write.mode(mode).partitionBy("version", self.PART)
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{self.path}/lines"))
+        written = self._lines().select(self.PART).distinct() if parts is None else parts
+        written.withColumn("version", F.lit(version)).write.mode(mode).parquet(f"{self.path}/versions")
+
+    def _lines(self) -> DataFrame:
+        """The lines of all versions, with their partition and version."""
+        stored = self.spark.read.parquet(f"{self.path}/lines").schema
+        keys = T.StructType([T.StructField("version", T.IntegerType()), T.StructField(self.PART, T.StringType())])
+        columns = [f for f in stored.fields if f.name in ENRICHED_COLUMNS]
+        return self.spark.read.schema(T.StructType([*columns, *keys])).parquet(f"{self.path}/lines")
+
+    def _versions(self) -> DataFrame:
+        return (self.spark.read.parquet(f"{self.path}/versions").groupBy(self.PART)
+                .agg(F.max("version").alias("version")))
+
+    def _current(self) -> DataFrame:
+        return self._lines().join(F.broadcast(self._versions()), [self.PART, "version"], "left_semi")
 
     def load(self, raw_lines: DataFrame) -> None:
-        """Replace the whole store with the enriched raw lines."""
-        self._write(enrich_lines(raw_lines), dynamic=False)
+        """Replace the whole store, earlier versions included, with the enriched raw lines."""
+        self._write(enrich_lines(raw_lines), 0, None)
 
     def read(self) -> DataFrame:
         """The store's lines."""
-        return self.spark.read.parquet(self.path).select(*ENRICHED_COLUMNS)
+        return self._current().select(*ENRICHED_COLUMNS)
 
     def replace_files(self, raw_lines: DataFrame, paths: DataFrame) -> None:
         """Replace every line of the given files by their new content.
 
         ``paths`` has one column ``input_file``; a listed file with no new
         lines ends up with none. Only partitions holding listed files are
-        rewritten. The staged new partitions are checkpointed to the shared
-        checkpoint folder first, because a table cannot be read and
-        overwritten in one plan.
+        written, as a new version that readers see once it is complete. Earlier
+        versions stay on disk until the next ``load``.
         """
-        shared_dir(self.spark)   # makes sure a checkpoint folder is set
-        targets = paths.select("input_file").distinct()
-        new_lines = enrich_lines(raw_lines.join(targets, "input_file", "left_semi"))
+        version = self._versions().agg(F.max("version")).first()[0] + 1
+        # Once written, the list has a known size, so a short one is sent to the tasks and no line is shuffled.
+        listed = f"{self.path}/replaced/version={version}"
+        paths.select("input_file").distinct().write.mode("overwrite").parquet(listed)
+        targets = self.spark.read.parquet(listed)
         touched = targets.select(self._part().alias(self.PART)).distinct()
-        current = self.spark.read.parquet(self.path)
-        kept = (current.join(touched, self.PART, "left_semi")
+        rest = (self._current().join(F.broadcast(touched), self.PART, "left_semi")
                 .join(targets, "input_file", "left_anti").select(*ENRICHED_COLUMNS))
-        staged = kept.unionByName(new_lines.select(*ENRICHED_COLUMNS)).checkpoint(eager=True)
-        staged_parts = staged.select(self._part().alias(self.PART)).distinct()
-        existing = current.select(self.PART).distinct().join(touched, self.PART, "left_semi")
-        emptied = existing.join(staged_parts, self.PART, "left_anti").limit(1).count()
-        if emptied:
-            # A partition would lose all its rows, which a dynamic overwrite
-            # cannot express: rewrite the whole store from a checkpoint.
-            rest = current.join(targets, "input_file", "left_anti").select(*ENRICHED_COLUMNS)
-            full = rest.unionByName(new_lines.select(*ENRICHED_COLUMNS)).checkpoint(eager=True)
-            self._write(full, dynamic=False)
-        else:
-            self._write(staged, dynamic=True)
+        new_lines = enrich_lines(raw_lines.join(targets, "input_file", "left_semi"))
+        self._write(rest.unionByName(new_lines.select(*ENRICHED_COLUMNS)), version, touched)
