@@ -71,6 +71,18 @@ def test_replacing_a_file_by_nothing_writes_only_its_own_partition(spark, tmp_pa
     assert before <= set(tmp_path.rglob("*.parquet"))   # lines of other files were left alone
 
 
+def test_catalog_table_deals_one_month_over_tasks(spark, tmp_path):
+    lines = [(f"/l/Shop-1-202101{d:02}-07.csv", f"202101{d:02}07001000", "101", "Trà gừng", "2", "30000", "0")
+             for d in range(1, 29)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")   # small tasks would be merged
+    try:
+        write_catalog_table(enrich_lines(raw(spark, lines).coalesce(1)), "t_dealt", str(tmp_path / "dealt"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(list((tmp_path / "dealt").rglob("*.parquet"))) > 1
+    assert read_catalog_table(spark, "t_dealt").count() == 28
+
+
 def test_jdbc_result_store_round_trip(spark, tmp_path):
     store = ResultStore.jdbc(f"jdbc:derby:memory:served{random.randint(0, 10**9)};create=true",
                              {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

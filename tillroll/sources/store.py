@@ -36,6 +36,7 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 # Into how many shares, by source file, a partition's lines are dealt before a write.
+MONTH_SHARES = 256
 PART_SHARES = 16
 
 
@@ -47,11 +48,11 @@ def spread(lines: DataFrame, partition: str, shares: int) -> DataFrame:
 def write_catalog_table(lines: DataFrame, name: str, path: str) -> None:
     """Store enriched lines as an external catalog table partitioned by year and month.
 
-    There is no shuffle before the write: each task writes the months it
-    holds, so one month's data (a large share of the whole) is never funnelled
-    through one task. Writing again replaces the whole table.
+    Each month is dealt over many tasks by source file. So no task sorts a large
+    share of the lines, neither one month's nor those of one well compressed
+    input file. Writing again replaces the whole table.
     """
-    (lines.select(*ENRICHED_COLUMNS)
+    (spread(lines.select(*ENRICHED_COLUMNS), "order_ym", MONTH_SHARES)
      .write.mode("overwrite").partitionBy("order_year", "order_ym")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("path", path).saveAsTable(name))
