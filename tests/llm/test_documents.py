@@ -11,7 +11,7 @@ from tillroll.llm.components import components
 from tillroll.llm.fingerprints import fingerprint, likeness
 from tillroll.llm.language import predict, train
 from tillroll.llm.near_documents import near_documents
-from tillroll.llm.near_vectors import link_near
+from tillroll.llm.near_vectors import block_pairs, link_near
 from tillroll.llm.quality import rated, smoothed
 from tillroll.llm.repeated_passages import without_repeats
 from tillroll.llm.secrets import redacted, secret_spans, with_secrets
@@ -115,6 +115,17 @@ def test_vectors_equal_all_pairs(spark):
     assert link_near(table.limit(0)).count() == 0
 
 
+def test_pairs_of_vector_blocks_need_no_shuffle(spark):
+    boxes = [(0, 0, 0.0, 0.1), (0, 1, 0.2, 0.3), (1, 0, 5.0, 5.1), (1, 1, 0.35, 5.0)]
+    blocks = spark.createDataFrame([(p, n, [low] * 6, [high] * 6) for p, n, low, high in boxes],
+                                   "part int, place int, low array<double>, high array<double>")
+    pairs = block_pairs(blocks, 0.1)
+    assert sorted(tuple(r) for r in pairs.select("part", "place", "part_b", "place_b").collect()) == [
+        (0, 0, 0, 0), (0, 0, 0, 1), (0, 1, 0, 1), (0, 1, 1, 1), (1, 0, 1, 0), (1, 0, 1, 1), (1, 1, 1, 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     found = {r.node: r.root for r in components(

@@ -2,12 +2,12 @@
 
 Unit vectors with a cosine of at least c lie within sqrt(2 - 2c) of each other.
 They are sorted by the cells of a grid of that width over their leading
-principal components and cut into blocks. Blocks form a tree of sequence
-intervals, each with its bounding box. The join descends the tree from the
-root: a pair of intervals farther apart than the distance is skipped, any other
-is replaced by the pairs of their parts, down to pairs of blocks, whose cosines
-are computed exactly. Only counts and the links that connect vectors leave a
-task, never all pairs of a dense group.
+principal components and cut into blocks, each with its bounding box, which are
+stored once. Every task reads two runs of blocks from there and compares their
+pairs, so no vector is shuffled or written again for each block it is compared
+with. A pair of blocks, or of intervals in them, farther apart than the distance
+is skipped; the cosines of any other are computed exactly. Only counts and the
+links that connect vectors leave a task, never all pairs of a dense group.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from tillroll.llm.components import components, forest
 
 LEAST_COSINE = 0.95
 BLOCK_ROWS = 1024
+RUN_BLOCKS = 16   # blocks that a task reads of each side
 PART_ROWS = 128
-FAN_OUT = 16
 GRID_DIMENSIONS = 6
 MARGIN = 1e-6
 BLOCK_TYPE = ("part int, place int, ids array<long>, copies array<long>, vectors binary,"
@@ -94,6 +94,9 @@ BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("place", pa.int32()), ("ids", p
                           ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64()))])
 
 
+COMPARED = [f"{c}{side}" for side in ("", "_b") for c in ("part", "place", "ids", "copies", "vectors")]
+
+
 def _apart(low_a: str, high_a: str, low_b: str, high_b: str):
     """Squared distance of two boxes, as a column."""
     gaps = [F.greatest(F.col(low_a)[i] - F.col(high_b)[i], F.col(low_b)[i] - F.col(high_a)[i], F.lit(0.0))
@@ -101,30 +104,15 @@ def _apart(low_a: str, high_a: str, low_b: str, high_b: str):
     return reduce(lambda x, y: x + y, [g * g for g in gaps])
 
 
-def near_blocks(boxes: DataFrame, count: int, reach: float) -> DataFrame:
-    """Pairs (a <= b) of numbered blocks whose boxes lie within ``reach``.
+def block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
+    """Every pair of blocks, each with itself too, whose boxes lie within ``reach``.
 
-    ``boxes`` has ``block`` (0 to ``count`` - 1, in sequence), ``low``, ``high``.
+    The second block's columns end in ``_b``. The product of the stored partitions
+    needs no shuffle: a task reads one partition of each side.
     """
-    levels = [boxes]
-    while count > 1:
-        count = -(-count // FAN_OUT)
-        bounds = [f(F.col(c)[i]).alias(f"{c}{i}") for c, f in (("low", F.min), ("high", F.max))
-                  for i in range(GRID_DIMENSIONS)]
-        merged = levels[-1].groupBy(F.expr(f"block div {FAN_OUT}").alias("block")).agg(*bounds)
-        levels.append(merged.select("block", *[
-            F.array(*[f"{c}{i}" for i in range(GRID_DIMENSIONS)]).alias(c) for c in ("low", "high")]))
-    pairs = levels[-1].select(F.col("block").alias("a"), F.col("block").alias("b"))
-    for level in reversed(levels[:-1]):
-        up = level.withColumn("up", F.expr(f"block div {FAN_OUT}"))
-        left, right = (up.select(F.col("up").alias(f"up_{s}"), F.col("block").alias(f"to_{s}"),
-                                 F.col("low").alias(f"low_{s}"), F.col("high").alias(f"high_{s}"))
-                       for s in "ab")
-        pairs = (pairs.join(left, F.col("a") == F.col("up_a")).join(right, F.col("b") == F.col("up_b"))
-                 .where((F.col("to_a") <= F.col("to_b"))
-                        & (_apart("low_a", "high_a", "low_b", "high_b") <= reach))
-                 .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
-    return pairs
+    others = blocks.toDF(*[f"{c}_b" for c in blocks.columns])
+    once = F.struct("part", "place") <= F.struct("part_b", "place_b")
+    return blocks.hint("shuffle_replicate_nl").join(others, once & (_apart("low", "high", "low_b", "high_b") <= reach))
 
 
 def _intervals(rows: np.ndarray, axes: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -138,7 +126,7 @@ def _compare(size: int, axes: np.ndarray, cosine: float, reach: float):
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {n: batch.column(n)[row] for n in batch.schema.names}
-                same = one["a"].as_py() == one["b"].as_py()
+                same = all(one[n].as_py() == one[f"{n}_b"].as_py() for n in ("part", "place"))
                 sides = []
                 for side in ("", "_b"):
                     vectors = np.frombuffer(one[f"vectors{side}"].as_buffer()).reshape(-1, size)
@@ -155,13 +143,14 @@ def _compare(size: int, axes: np.ndarray, cosine: float, reach: float):
                         near = left[i:end_i] @ right[j:end_j].T >= cosine
                         if same and i == j:
                             np.fill_diagonal(near, False)
+                        if not near.any():
+                            continue
                         found_a[i:end_i] += near @ copies_b[j:end_j]
                         if not (same and i == j):
                             found_b[j:end_j] += copies_a[i:end_i] @ near
                         x, y = np.nonzero(near)
-                        if len(x):
-                            node, root = forest(ids_a[i + x], ids_b[j + y])
-                            links.append(np.array([node, root]))
+                        node, root = forest(ids_a[i + x], ids_b[j + y])
+                        links.append(np.array([node, root]))
                 node, root = forest(*np.concatenate(links, axis=1))
                 roots = dict(zip(node.tolist(), root.tolist()))
                 for ids, found in ((ids_a, found_a), (ids_b, found_b)):
@@ -202,21 +191,14 @@ def link_near(table: DataFrame, key: str = "vec_id", vector: str = "embedding",
     classes = kept(owners.groupBy("_same").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                                                F.first("vector").alias("vector")))
     axes = principal_axes(classes, size)
-    parts = max(1, -(-classes.count() // (8 * BLOCK_ROWS)))
+    runs = max(1, -(-classes.count() // (RUN_BLOCKS * BLOCK_ROWS)))
     celled = classes.select("id", "copies", "vector").mapInArrow(
         _cells(size, axes, reach ** 0.5), "id long, copies long, vector array<double>, cell array<int>")
-    blocks = kept(celled.repartitionByRange(parts, "cell", "id").sortWithinPartitions("cell", "id")
+    blocks = kept(celled.repartitionByRange(runs, "cell", "id").coalesce(runs).sortWithinPartitions("cell", "id")
                   .withColumn("part", F.spark_partition_id()).select("id", "copies", "vector", "part")
                   .mapInArrow(_blocks(size, axes), BLOCK_TYPE))
-    first = {r.part: r["count"] for r in blocks.groupBy("part").count().collect()}
-    starts = np.concatenate([[0], np.cumsum([first.get(p, 0) for p in range(max(first) + 1)])]).tolist()
-    numbered = blocks.withColumn("block", F.element_at(
-        F.array(*[F.lit(s).cast("long") for s in starts]), F.col("part") + 1) + F.col("place"))
-    pairs = near_blocks(numbered.select("block", "low", "high"), starts[-1], reach)
-    load = numbered.select("block", "ids", "copies", "vectors")
-    other = load.toDF("b", "ids_b", "copies_b", "vectors_b")
-    found = kept(pairs.join(load.withColumnRenamed("block", "a"), "a").join(other, "b")
-                 .mapInArrow(_compare(size, axes, cosine, reach), "id long, n long, root long"))
+    found = kept(block_pairs(blocks, reach).select(*COMPARED).mapInArrow(
+        _compare(size, axes, cosine, reach), "id long, n long, root long"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     roots = components(found.select("id", "root"))
     joined = (classes.select("_same", "id", "copies").join(counts, "id", "left")
