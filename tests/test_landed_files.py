@@ -170,6 +170,21 @@ def test_listing_a_landing_directory_feeds_the_manifest(spark, tmp_path):
     assert [(r.n_files, r.n_shops_seen, r.is_complete) for r in hours] == [(2, 2, True)]
 
 
+def test_tasks_list_mounted_folders_and_no_file_index_is_held(spark, tmp_path):
+    from tillroll.sources.landing import list_landing
+
+    landing = write_files(tmp_path / "landing", {n: [] for n in (
+        "Shop-1-20210101-07.csv", "old/deep er/Shop-2+%20-20210101-07.csv", "old/notes.txt", "_part/Shop-3-1.csv",
+        ".Shop-4-1.csv", "xShop-5-1.csv", "Shop-6-1.csv.tmp")})
+    (landing / "old" / "Shop-7-1.csv").touch()
+    listing = list_landing(spark, str(landing), "Shop-*-*.csv")
+    size = len(HEADER) + 2
+    assert sorted((r.path.removeprefix(f"file:{landing}"), r.length, r.modified_at is None) for r in listing.collect()) == [
+        ("/Shop-1-20210101-07.csv", size, False), ("/old/Shop-7-1.csv", 0, True),
+        ("/old/deep er/Shop-2+%20-20210101-07.csv", size, False)]
+    assert listing.inputFiles() == []
+
+
 def test_a_shared_reordered_layout_reads_by_name(spark, tmp_path):
     header = "Discount,Price,Note,ProductName,Amount,ProductID,OrderID"
     landing = write_files(tmp_path / "landing", {
