@@ -73,3 +73,16 @@ def test_new_stream_adds_to_a_daily_table_that_another_began(spark, tmp_path):
                                str(tmp_path / f"checkpoint{number}")).awaitTermination()
     once = read_landed_csv(spark, str(tmp_path / "landing1")).count()
     assert table.read().selectExpr("sum(n_lines)").first()[0] == 2 * once
+
+
+def test_order_totals_hold_no_sums_where_lines_are_read(spark):
+    """Lines are dealt by order before anything is summed, and only once."""
+    from tillroll.operators.orders import order_totals
+
+    lines = spark.createDataFrame([("1", "2", 1, 5.0, 0.0, "a"), ("1", "", 2, 5.0, 0.0, "b"), (None, "2", 1, 5.0, 0.0, "a")],
+                                  "OrderID string, ShopID string, Amount int, Price double, Discount double, input_file string")
+    totals = order_totals(lines)
+    assert [tuple(r) for r in totals.collect()] == [("1", "2", 2, 3, 15.0, 2)]
+    plan = totals._jdf.queryExecution().sparkPlan().toString()
+    below = order_totals(lines)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(below) == 2 and "Aggregate" not in below[1] and "Aggregate" in plan

@@ -20,8 +20,12 @@ from tillroll.operators.ranking import positions
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """One row per order: shop, lines, units, revenue and files it sits in."""
-    orders = lines.where(F.col("OrderID").isNotNull())
+    """One row per order: shop, lines, units, revenue and files it sits in.
+
+    Orders have few lines, so these are dealt by order at once: no task that reads
+    a large part of the lines holds sums for all orders in it.
+    """
+    orders = lines.where(F.col("OrderID").isNotNull()).repartition("OrderID")
     return orders.groupBy("OrderID").agg(
         F.min(F.when(F.col("ShopID") != "", F.col("ShopID"))).alias("ShopID"),
         F.count("*").alias("n_lines"),
