@@ -43,6 +43,14 @@ def test_retry_copies_never_change_settled_revenue(spark):
     assert {(r.shop, r.order_ym): r.net for r in before} == {key: row[2] for key, row in found.items()}
 
 
+def test_sales_are_dealt_before_copies_are_summed(spark):
+    sold = raw(spark, [("Shop-3-20210101-07", JAN, "102", "Cup", "1", "5", "0")] * 2)
+    plan = settlement.settled_shop_revenue_by_month(sold)._jdf.queryExecution().executedPlan().toString()
+    dealt = next(part for part in plan.split("Exchange") if part.startswith(" hashpartitioning(OrderID")
+                 and "ProductName" in part.splitlines()[0])
+    assert "Aggregate" not in dealt
+
+
 def test_reports_are_restated_on_the_days_files_arrive(spark):
     lines = enrich_lines(raw(spark, [
         ("Shop-1-20210101-07", JAN, "101", "Tea", "2", "10", "0"), ("Shop-1-20210101-08", JAN, "101", "Tea", "1", "10", "0"),

@@ -29,6 +29,9 @@ def settled_shop_revenue_by_month(raw: DataFrame) -> DataFrame:
     files hold them; it counts for the smallest shop number among them. A line
     without an order id is no copy. Refund lines (from files without a shop number)
     all count, for the smallest shop number that sold the order; null when none did.
+
+    Most sales have no copy, so lines are dealt by their cells at once: no task that
+    reads a large part of the lines holds sums for all sales in it.
     """
     rows = raw.select(
         *RAW_COLUMNS, F.substring("OrderID", 1, 6).alias("order_ym"),
@@ -36,10 +39,11 @@ def settled_shop_revenue_by_month(raw: DataFrame) -> DataFrame:
         exact_revenue(integer_cell("Amount"), number_cell("Price"), number_cell("Discount")).alias("_rev"))
     sold = rows.where(F.col("_shop").isNotNull()).withColumn("shop", F.col("_shop").try_cast("long"))
     single = F.col("OrderID").isNull()
-    copies = (sold.groupBy(*RAW_COLUMNS, "order_ym", F.when(single, F.col("shop")).alias("_own"))
+    copies = (sold.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS, F.when(single, F.col("shop")).alias("_own"))
               .agg(F.min("shop").alias("shop"), F.count("*").alias("_n"), F.sum("_rev").alias("_all"),
                    F.min("_rev").alias("_one")))
-    sales = copies.select("shop", "order_ym", F.when(single, F.col("_all")).otherwise(F.col("_one")).alias("sales"),
+    sales = copies.select("shop", F.substring("OrderID", 1, 6).alias("order_ym"),
+                          F.when(single, F.col("_all")).otherwise(F.col("_one")).alias("sales"),
                           F.when(~single, F.col("_all") - F.col("_one")).alias("dropped_revenue"),
                           F.when(single, 0).otherwise(F.col("_n") - 1).alias("n_dropped"))
     refunds = (rows.where(F.col("_shop").isNull()).groupBy("OrderID", "order_ym")
