@@ -79,6 +79,20 @@ def test_profile_clusters_group_shops_with_the_same_hours(spark):
     assert all(math.isclose(r.distance, 0.0, abs_tol=1e-9) for r in got.values())
 
 
+def test_profile_clusters_read_lines_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [_shop_day(shop, day, 6 + shop, 0) for shop in range(1, 5) for day in range(1, 8)]
+    lines = enrich_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA).mapInArrow(count, RAW_LINE_SCHEMA))
+    assert len(models.shop_profile_clusters(lines, k=2).collect()) == 4
+    assert seen.value == len(rows)
+
+
 def test_demand_forecast_is_the_mean_over_recent_trading_days(spark):
     rows = []
     for day in range(1, 31):
