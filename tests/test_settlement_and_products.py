@@ -110,6 +110,8 @@ def test_outages_are_whole_runs_with_usual_revenue(spark):
     first, last = datetime(2021, 1, 1, 22), datetime(2021, 1, 2, 23)
     assert rows_of(feed.shop_outages(log, shops, lines).collect()) == rows_of([
         (1, datetime(2021, 1, 2, 0), datetime(2021, 1, 2, 21), 22, 0.0), (2, first, last, 26, 0.0)])
+    plan = feed.shop_outages(log, shops, lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "^Shop-" not in plan   # names are checked once for each file, not on every line
     fewer = log.where("path not like '%Shop-1-20210102-22%'")
     assert {r.expected_revenue for r in feed.shop_outages(fewer, shops, lines).where("shop_id = 1").collect()} == {15.0}
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.cells import exact_revenue
 from tillroll.functions.names import (base_name, is_shop_file, lag_hours,
                                       parse_shop_file_name)
+from tillroll.session import shared_dir
 
 LATE_AFTER_HOURS = 24
 
@@ -75,14 +76,14 @@ def feed_hourly_batches(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
         (F.col("_roster_seen") == expected).alias("is_complete"))
 
 
-def missing_runs(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
+def missing_runs(files: DataFrame, shops: DataFrame) -> DataFrame:
     """Unbroken runs of hours of the feed's span with no usable file of a roster shop.
 
-    Returns ``shop_id``, ``gap_start`` and ``gap_end``, both missing. Built from the gaps between each shop's delivered hours (a window over one
-    row per delivered shop-hour), so the work is proportional to the hours
-    delivered plus the hours missing, never to a full shop x hour grid.
+    ``files`` are the feed's usable files. Returns ``shop_id``, ``gap_start`` and
+    ``gap_end``, both missing. Built from the gaps between each shop's delivered hours
+    (a window over one row per delivered shop-hour), so the work is proportional to the
+    hours delivered plus the hours missing, never to a full shop x hour grid.
     """
-    files = usable_files(deliveries)
     span = files.select(F.min("hour_ts").alias("s"), F.max("hour_ts").alias("e"))
     start, end = span.select("s").scalar(), span.select("e").scalar()
     one_hour = F.expr("INTERVAL 1 HOUR")
@@ -116,7 +117,7 @@ def _hours():
 
 def missing_shop_hours(deliveries: DataFrame, shops: DataFrame) -> DataFrame:
     """Every (roster shop, hour) of the feed's span with no usable file."""
-    return missing_runs(deliveries, shops).select("shop_id", _hours().alias("hour_ts"))
+    return missing_runs(usable_files(deliveries), shops).select("shop_id", _hours().alias("hour_ts"))
 
 
 def shop_outages(deliveries: DataFrame, shops: DataFrame, lines: DataFrame) -> DataFrame:
@@ -124,14 +125,19 @@ def shop_outages(deliveries: DataFrame, shops: DataFrame, lines: DataFrame) -> D
 
     A missing hour is worth what the shop's files for that hour of day hold, divided
     by the number of dates on which it delivered anything: quiet hours lower it, days
-    without files do not. A shop that never delivered is expected to sell nothing.
+    days without files do not. A shop that never delivered is expected to sell nothing.
+
+    Names are parsed once for each file: the usable files are checkpointed, as several
+    branches read them, and joined null-safely, because Spark carries what it knows of
+    one side of a plain equality to the other and would check the names on every line.
     """
-    files = usable_files(deliveries).select(F.col("path").alias("input_file"), "shop", "hour_ts")
+    shared_dir(lines.sparkSession)   # makes sure a checkpoint folder is set
+    files = usable_files(deliveries).select("path", "shop", "hour_ts").checkpoint()
     per_file = lines.groupBy("input_file").agg(F.sum(exact_revenue()).alias("_rev"))
-    usual = (files.join(per_file, "input_file").groupBy("shop", F.hour("hour_ts").alias("_hour"))
+    usual = (files.join(per_file, F.col("path").eqNullSafe(F.col("input_file"))).groupBy("shop", F.hour("hour_ts").alias("_hour"))
              .agg(F.sum("_rev").alias("_rev")))
     dates = files.groupBy("shop").agg(F.count_distinct(F.to_date("hour_ts")).alias("_dates"))
-    missing = (missing_runs(deliveries, shops).withColumn("_ts", _hours())
+    missing = (missing_runs(files, shops).withColumn("_ts", _hours())
                .withColumn("_hour", F.hour("_ts")).withColumnRenamed("shop_id", "shop"))
     runs = (missing.join(usual, ["shop", "_hour"], "left").groupBy("shop", "gap_start", "gap_end")
             .agg(F.count("*").alias("n_hours"), F.sum("_rev").alias("_rev")).join(dates, "shop", "left"))
