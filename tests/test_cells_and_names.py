@@ -97,3 +97,19 @@ def test_ids_and_periods_ending_in_a_line_break_are_refused(spark):
                                   "request_id long, argv array<string>")
     status = {r.request_id: r.status for r in request_outcomes(asked).collect()}
     assert status == {1: "invalid", 2: "invalid", 3: "ok"}
+
+
+def test_revenue_is_exact_for_whole_and_for_finer_prices(spark):
+    """Products that a double holds, and those it does not, give the same revenue as exact arithmetic."""
+    from decimal import Decimal
+
+    from tillroll.functions.cells import exact_revenue, line_revenue, number_cell
+
+    cells = [("2", "43000", "15"), ("-3", "19.99", "12.5"), ("7", "0.07", "100"), ("-1", "43000", "100"),
+             ("3", "1.0005", "0.25"), ("2147483647", "99999999.99", "33.33"), ("1", "4.35", "-7")]
+    rows = spark.createDataFrame(cells, "a string, p string, d string").select(
+        "a", "p", "d", number_cell("a").cast("int").alias("Amount"), number_cell("p").alias("Price"),
+        number_cell("d").alias("Discount"))
+    for r in rows.select("a", "p", "d", line_revenue().alias("line"), exact_revenue().alias("exact")).collect():
+        want = Decimal(r.a) * Decimal(r.p) * (100 - Decimal(r.d)) / 100
+        assert r.exact == want and str(r.line) == str(float(want) + 0.0), r
